@@ -15,9 +15,17 @@ from sensorlake.operators.features import attach_monthly as _attach_monthly
 from sensorlake.operators.features import attach_profile as _attach_profile
 from sensorlake.operators.features import feature_columns, feature_layout as _feature_layout
 from sensorlake.operators.features import feature_table as _feature_table
+from sensorlake.operators.synthetic import synthetic_readings as _synthetic
 from sensorlake.plans import dashboard, requests
+from sensorlake.plans import forecast as _forecast
+from sensorlake.plans import jobs as _jobs
+from sensorlake.plans import refresh as _refresh
+from sensorlake.sources import csv as _csv
+from sensorlake.sources import parquet as _parquet
+from sensorlake.sources import serving_store as _store
 from sensorlake.sources.tables import read_readings, read_table
 from sensorlake.spec import DEFAULT_SPEC
+from sensorlake.workdir import fresh_path
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,3 +302,156 @@ def check_suite(spark, data_dir):
 
 
 FEATURE_COLUMNS = feature_columns()
+
+
+
+# ---- sources, sinks and jobs ----------------------------------------------
+
+
+def _landing(spark, data_dir):
+    return read_table(spark, data_dir, "landing_lines")
+
+
+def csv_scan(spark, data_dir):
+    """Landed CSV lines parsed against the fixed six-field schema."""
+    return _csv.parse_lines(_landing(spark, data_dir))
+
+
+def malformed_line_quarantine(spark, data_dir):
+    return _csv.quarantine_lines(_landing(spark, data_dir))
+
+
+def csv_sink(spark, data_dir):
+    """Raw readings written as headed CSV and read back."""
+    path = fresh_path(spark, "readings-csv")
+    _csv.write_readings_csv(read_readings(spark, data_dir), path)
+    return _csv.read_readings_csv(spark, path)
+
+
+def parquet_sink(spark, data_dir):
+    path = fresh_path(spark, "features")
+    _parquet.write_parquet(_features(spark, data_dir), path)
+    return _parquet.read_parquet(spark, path)
+
+
+def parquet_scan(spark, data_dir):
+    path = fresh_path(spark, "features")
+    _parquet.write_parquet(_features(spark, data_dir), path)
+    df, _preview, _count = _parquet.scan_with_preview(spark, path)
+    return df
+
+
+def _serving_target(spark):
+    jdbc = _jobs.jdbc_options_from_conf(spark)
+    if jdbc.complete:
+        return jdbc
+    return _store.CatalogTable("sensorlake_serving", fresh_path(spark, "serving"))
+
+
+def table_replace(spark, data_dir):
+    """The serving table dropped and recreated, empty, with the feature
+    table's declared schema; returns the (empty) table."""
+    target = _serving_target(spark)
+    _store.table_replace(spark, target, _features(spark, data_dir).schema)
+    return _store.read_published(spark, target)
+
+
+def jdbc_sink(spark, data_dir):
+    """The feature table published to the serving table (over JDBC when
+    spark.sensorlake.jdbc.* is complete, else to a catalog table), read back."""
+    target = _serving_target(spark)
+    ft = _features(spark, data_dir)
+    if isinstance(target, _store.CatalogTable):
+        _store.table_replace(spark, target, ft.schema)
+    _store.publish(ft, target, "overwrite")
+    return _store.read_published(spark, target)
+
+
+def jdbc_scan(spark, data_dir):
+    """The published serving table read with a bound predicate on the most
+    requested sensor id."""
+    target = _serving_target(spark)
+    ft = _features(spark, data_dir)
+    if isinstance(target, _store.CatalogTable):
+        _store.table_replace(spark, target, ft.schema)
+        _store.publish(ft, target, "overwrite")
+    return _store.read_published(spark, target, _most_requested(spark, data_dir, "data"))
+
+
+def csv_export(spark, data_dir):
+    """The first logged dashboard view (smallest view_id) that shows rows,
+    exported as one headed CSV of the sixteen report columns, read back in
+    order."""
+    ft = _features(spark, data_dir)
+    views = _views(spark, data_dir)
+    shown = dashboard.view_counts(ft, views).where(F.col("record_count") > 0).select("view_id")
+    v = dashboard.normalize_views(views).join(shown, "view_id").orderBy("view_id").first()
+    cols = list(explore.REPORT_COLUMNS)
+    path = fresh_path(spark, "export")
+    if v is None:
+        rows = ft.select(*cols).limit(0)
+        _csv.write_single_csv(rows, path)
+    else:
+        rows = serving.sensor_lookup(ft, v["sensor_id"])
+        rows = explore.column_filter(rows, v["f_location"], v["f_bad"])
+        rows = explore.row_search(rows, v["f_term"])
+        rows = explore.sort_rows(rows, v["sort_key"], "desc" if v["descending"] else "asc")
+        _csv.write_single_csv(rows.select(*cols, "row_pos"), path + "_staged", order_by=["row_pos"])
+        staged = _csv.read_csv(spark, path + "_staged", rows.select(*cols, "row_pos").schema)
+        _csv.write_single_csv(staged.select(*cols), path)
+    return _csv.read_csv(spark, path, ft.select(*cols).schema)
+
+
+def synthetic_readings(spark, data_dir):
+    return _synthetic(spark, read_table(spark, data_dir, "parameter_specs"), num_rows=100_000, seed=42)
+
+
+def generate_readings_job(spark, data_dir):
+    specs = read_table(spark, data_dir, "parameter_specs")
+    return _jobs.generate_readings_job(spark, fresh_path(spark, "generated"), specs, num_rows=100_000, seed=42)
+
+
+def process_readings_job(spark, data_dir):
+    from sensorlake.sources.tables import table_path
+
+    return _jobs.process_readings_job(spark, table_path(data_dir, "readings"), fresh_path(spark, "features"))
+
+
+def load_serving_table_job(spark, data_dir):
+    from sensorlake.sources.tables import table_path
+
+    features_path = fresh_path(spark, "features")
+    _jobs.process_readings_job(spark, table_path(data_dir, "readings"), features_path)
+    return _jobs.load_serving_table_job(
+        spark, features_path, _serving_target(spark), _bounds(spark, data_dir), fail_on_error=False
+    )
+
+
+def end_to_end(spark, data_dir):
+    """The whole batch; returns the check rows instead of raising (the
+    command-line job exits non-zero on FAIL or ERROR)."""
+    from sensorlake.sources.tables import table_path
+
+    return _jobs.end_to_end(
+        spark,
+        table_path(data_dir, "readings"),
+        fresh_path(spark, "features"),
+        jdbc=_jobs.jdbc_options_from_conf(spark),
+        bounds=_bounds(spark, data_dir),
+        fail_on_error=False,
+    )
+
+
+def feature_refresh_upsert(spark, data_dir):
+    """Feature table of the readings, stored by sensor bucket, then refreshed
+    with the valid rows of the landed CSV lines; returns the stored table."""
+    path = fresh_path(spark, "features-bucketed")
+    readings = read_readings(spark, data_dir)
+    _refresh.write_bucketed_features(_feature_table(cleaning.clean_readings(readings)), path, buckets=16)
+    new_rows = _csv.parse_lines(_landing(spark, data_dir))
+    _refresh.refresh_features(readings, new_rows, path, buckets=16)
+    return _refresh.read_features(spark, path)
+
+
+def next_day_bad_forecast(spark, data_dir):
+    return _forecast.next_day_bad_forecast(_features(spark, data_dir))
