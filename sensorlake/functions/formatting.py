@@ -9,9 +9,16 @@ NOT_AVAILABLE = "N/A"
 
 
 def round_half_away(c: Column, scale: int = 2) -> Column:
-    """Round a double to `scale` decimals, halves away from zero, as the
-    decimal the double prints as.  NaN and infinities pass through."""
-    return F.round(c, scale)
+    """Round a double to `scale` decimals, halves away from zero, as an
+    exact decimal: the value is first taken to 10 decimals, so a mean such
+    as 31.534999999999997 (an exact 31.535) rounds up.  NaN passes through;
+    values too large for decimal(38,10) and infinities round as doubles."""
+    dec = c.try_cast("decimal(38,10)")
+    return (
+        F.when(F.isnan(c), c)
+        .when(dec.isNull(), F.round(c, scale))
+        .otherwise(F.round(dec, scale).cast("double"))
+    )
 
 
 def fixed2(c: Column) -> Column:
