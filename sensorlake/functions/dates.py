@@ -16,9 +16,7 @@ def parse_day(c: Column) -> Column:
     Only whole texts of the exact shape parse, and only real calendar days:
     padded text, '2024-1-5' and '2024-02-30' give NULL.  The three formats
     differ only in the separator, so the text is normalised to dashes and
-    parsed once (strictly, without raising).
+    cast once; after the shape check the cast only has to reject impossible
+    days, which it does by returning NULL.
     """
-    return F.when(
-        c.rlike(_DAY_SHAPE),
-        F.try_to_date(F.translate(c, "./", "--"), "yyyy-MM-dd"),
-    )
+    return F.when(c.rlike(_DAY_SHAPE), F.translate(c, "./", "--").try_cast("date"))
