@@ -11,6 +11,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than the
+    session's default parallelism (for instance one large Parquet row group,
+    which cannot be split).  Scans of many files or row groups, the normal
+    case on a cluster, are returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -18,5 +29,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw long-format readings: sensor_id, reading_date, location,
-    parameter, value, status, received_at, source_file."""
-    return read_table(spark, data_dir, "readings")
+    parameter, value, status, received_at, source_file (spread over all
+    cores when the files give fewer splits)."""
+    return spread(read_table(spark, data_dir, "readings"))
