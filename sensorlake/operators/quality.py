@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -264,14 +265,20 @@ def run_checks(
     cols = set(features.columns)
     runnable = [c for c in selected if set(c.needs) <= cols]
     measures: dict[str, dict[str, int]] = {}
+    # The row-level and key-level aggregations read the same input: keep it
+    # (memory, spilling to disk) for the duration of the checks only.
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        measures = _evaluate(features, runnable, bounds)
-    except Exception:  # isolate the failing check: evaluate one by one
-        for c in runnable:
-            try:
-                measures.update(_evaluate(features, [c], bounds))
-            except Exception:
-                pass
+        try:
+            measures = _evaluate(features, runnable, bounds)
+        except Exception:  # isolate the failing check: evaluate one by one
+            for c in runnable:
+                try:
+                    measures.update(_evaluate(features, [c], bounds))
+                except Exception:
+                    pass
+    finally:
+        features.unpersist()
     results = []
     for c in selected:
         m = measures.get(c.name)

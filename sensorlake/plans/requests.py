@@ -35,7 +35,8 @@ def request_outcomes(features: DataFrame, requests: DataFrame, spec: FeatureSpec
     """Per request: outcome and result_rows.  list: the catalog row count
     ('not_found' when 0); data: 'invalid' for a limit outside 1..10,000, else
     the history row count or 'not_found'; summary: 1 row or 'not_found'."""
-    per_sensor = features.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("days"))
+    # One row per sensor, used twice (its row count and the join): keep it.
+    per_sensor = features.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("days")).persist()
     catalog_rows = per_sensor.count()  # one number: the catalog's row count
     known = per_sensor.where(F.col("sensor_id").isNotNull())
     j = requests.join(known.withColumnRenamed("sensor_id", "_sid"), F.col("sensor_id") == F.col("_sid"), "left")
