@@ -254,8 +254,29 @@ def sort_rows(spark, data_dir):
     return dashboard.view_sorted_rows(_features(spark, data_dir), _views(spark, data_dir))
 
 
+def _first_view_with(spark, data_dir, ft, column: str):
+    """The smallest-id logged view whose count `column` is above zero."""
+    views = _views(spark, data_dir)
+    shown = dashboard.view_counts(ft, views).where(F.col(column) > 0).select("view_id")
+    return dashboard.normalize_views(views).join(shown, "view_id").orderBy("view_id").first()
+
+
+def _view_rows(ft, v):
+    rows = serving.sensor_lookup(ft, v["sensor_id"])
+    rows = explore.column_filter(rows, v["f_location"], v["f_bad"])
+    rows = explore.row_search(rows, v["f_term"])
+    return explore.sort_rows(rows, v["sort_key"], "desc" if v["descending"] else "asc")
+
+
 def paginate(spark, data_dir):
-    return dashboard.view_pages(_features(spark, data_dir), _views(spark, data_dir))
+    """The requested page of the first logged view (smallest view_id) whose
+    page shows rows: sensor_id, ts_date, row_pos, record_count, page_count."""
+    ft = _features(spark, data_dir)
+    v = _first_view_with(spark, data_dir, ft, "rows_on_page")
+    cols = ["sensor_id", "ts_date", "row_pos", "record_count", "page_count"]
+    if v is None:
+        return explore.paginate(explore.sort_rows(ft.limit(0)), 1).select(*cols)
+    return explore.paginate(_view_rows(ft, v), int(v["page"])).select(*cols)
 
 
 def report_view(spark, data_dir):
@@ -383,19 +404,14 @@ def csv_export(spark, data_dir):
     exported as one headed CSV of the sixteen report columns, read back in
     order."""
     ft = _features(spark, data_dir)
-    views = _views(spark, data_dir)
-    shown = dashboard.view_counts(ft, views).where(F.col("record_count") > 0).select("view_id")
-    v = dashboard.normalize_views(views).join(shown, "view_id").orderBy("view_id").first()
+    v = _first_view_with(spark, data_dir, ft, "record_count")
     cols = list(explore.REPORT_COLUMNS)
     path = fresh_path(spark, "export")
     if v is None:
         rows = ft.select(*cols).limit(0)
         _csv.write_single_csv(rows, path)
     else:
-        rows = serving.sensor_lookup(ft, v["sensor_id"])
-        rows = explore.column_filter(rows, v["f_location"], v["f_bad"])
-        rows = explore.row_search(rows, v["f_term"])
-        rows = explore.sort_rows(rows, v["sort_key"], "desc" if v["descending"] else "asc")
+        rows = _view_rows(ft, v)
         _csv.write_single_csv(rows.select(*cols, "row_pos"), path + "_staged", order_by=["row_pos"])
         staged = _csv.read_csv(spark, path + "_staged", rows.select(*cols, "row_pos").schema)
         _csv.write_single_csv(staged.select(*cols), path)
