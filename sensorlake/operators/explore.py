@@ -56,12 +56,39 @@ def column_filter(rows: DataFrame, location: str | None = None, any_bad: str | N
     return rows.where(reduce(lambda a, b: a & b, conds)) if conds else rows
 
 
+_SEP = "\u0000"
+
+
+def _field_texts(fields: list[str]) -> list[Column]:
+    # Spark's string form of each value (60.0 reads '60.0', days read
+    # 'yyyy-MM-dd'), lower-cased; NULL stays NULL.
+    return [F.lower(F.col(c).cast("string")) for c in fields]
+
+
+def search_text(fields: list[str]) -> Column:
+    """All field texts of a row joined by NUL characters (NULL fields left
+    out), rendered once per row for repeated searches."""
+    return F.concat_ws(_SEP, *_field_texts(fields))
+
+
+def _per_field_match(fields: list[str], term: Column) -> Column:
+    return F.coalesce(F.exists(F.array(*_field_texts(fields)), lambda x: x.contains(term)), F.lit(False))
+
+
+def text_match(text: Column, term: Column, fields: list[str]) -> Column:
+    """True when any field's text contains the (lower-cased) term.  A term
+    without NUL cannot span two fields of the joined text, so one substring
+    test decides; a term holding NUL is checked field by field."""
+    return (
+        F.when(F.instr(term, _SEP) > 0, _per_field_match(fields, term))
+        .otherwise(F.coalesce(F.instr(text, term) > 0, F.lit(False)))
+    )
+
+
 def search_match(fields: list[str], term: Column) -> Column:
-    """True when the text of any field contains the lower-cased term.  Field
-    text is Spark's string form of the value (60.0 reads '60.0', days read
-    'yyyy-MM-dd'), compared lower-cased; NULL never matches."""
-    texts = F.array(*[F.lower(F.col(c).cast("string")) for c in fields])
-    return F.coalesce(F.exists(texts, lambda x: x.contains(term)), F.lit(False))
+    """True when the text of any field contains the lower-cased term; NULL
+    never matches."""
+    return text_match(search_text(fields), term, fields)
 
 
 def row_search(rows: DataFrame, term: str | None) -> DataFrame:

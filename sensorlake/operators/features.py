@@ -85,22 +85,30 @@ def _p(kind: str, c: str) -> str:
 
 def _day_rollup(partials: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Daily rows plus per-metric mergeable day statistics, computed inside
-    each sensor's partition."""
+    each sensor's partition.
+
+    One sort per partition serves three windows: the day mean of each
+    parameter (to merge deviations of several location groups), the day's
+    smallest location, and the sensor's distinct locations and parameters.
+    The day's location is constant within the day, so it joins the grouping
+    keys and the daily reduction stays a code-generated hash aggregate
+    (string minimums would force a sort aggregate)."""
     by_sensor = partials.repartition("sensor_id").sortWithinPartitions(
         "sensor_id", "ts_month", "ts_date", "parameter"
     )
     day_param = Window.partitionBy("sensor_id", "ts_month", "ts_date", "parameter")
+    day = Window.partitionBy("sensor_id", "ts_month", "ts_date")
     sensor = Window.partitionBy("sensor_id")
     staged = by_sensor.select(
         "*",
         F.try_divide(F.sum("s").over(day_param), F.sum("nv").over(day_param)).alias("day_mean"),
+        F.min("location").over(day).alias("day_location"),
         F.size(F.collect_set("location").over(sensor)).cast("bigint").alias("distinct_locations"),
         F.size(F.collect_set("parameter").over(sensor)).cast("bigint").alias("distinct_parameters"),
     )
     # Deviation of the group around the day's mean of the same parameter.
     dev = F.col("m2") + F.col("nv") * F.pow(F.try_divide(F.col("s"), F.col("nv")) - F.col("day_mean"), 2)
     aggs: list[Column] = [
-        F.min("location").alias("location"),
         F.max((F.col("bad") > 0).cast("int")).alias("any_bad"),
         F.sum("n").alias("p__rows"),
         F.sum("bad").alias("p__bad"),
@@ -118,7 +126,8 @@ def _day_rollup(partials: DataFrame, spec: FeatureSpec) -> DataFrame:
             F.sum(F.when(hit, dev)).alias(_p("m2", c)),
             F.sum(F.when(hit, F.col("bad"))).alias(_p("bad", c)),
         ]
-    return staged.groupBy("sensor_id", "ts_month", "ts_date").agg(*aggs)
+    daily = staged.groupBy("sensor_id", "ts_month", "ts_date", "day_location").agg(*aggs)
+    return daily.withColumnRenamed("day_location", "location")
 
 
 def _known_sensor(c: Column) -> Column:

@@ -265,9 +265,11 @@ def run_checks(
     cols = set(features.columns)
     runnable = [c for c in selected if set(c.needs) <= cols]
     measures: dict[str, dict[str, int]] = {}
-    # The row-level and key-level aggregations read the same input: keep it
-    # (memory, spilling to disk) for the duration of the checks only.
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    # The row-level and key-level aggregations read the same input: keep just
+    # the columns the checks read (so Catalyst prunes everything else from the
+    # plan) in memory, spilling to disk, for the duration of the checks only.
+    needed = sorted({n for c in runnable for n in c.needs} | ({"ts_date"} & cols))
+    features = features.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         try:
             measures = _evaluate(features, runnable, bounds)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.explore import REPORT_COLUMNS, TEXT_SORT_COLUMNS, report_view_cols, search_match
+from sensorlake.operators.explore import REPORT_COLUMNS, TEXT_SORT_COLUMNS, report_view_cols, search_text, text_match
 from sensorlake.operators.serving import served_columns
 from sensorlake.spec import DEFAULT_SPEC, FeatureSpec
 
@@ -47,16 +47,20 @@ def state_rows(
     search: bool = True,
 ) -> DataFrame:
     """Served rows of each state's sensor (exact id) that pass its filters
-    (and search).  Output: the state columns plus the served columns."""
+    (and search).  Output: the state columns plus the served columns.
+
+    Each served row's search text is rendered once, before the join, so a
+    sensor with many distinct view states is not re-rendered per state."""
     cols = served_columns(spec)
-    served = features.select(*cols)
+    served = features.select(*cols, *([search_text(cols).alias("_text")] if search else []))
     joined = states.join(served, "sensor_id")
     cond = (F.col("f_location").isNull() | (F.col("location") == F.col("f_location"))) & (
         F.col("f_bad").isNull() | (F.col("any_bad").cast("string") == F.col("f_bad"))
     )
     if search:
-        cond = cond & (F.col("f_term").isNull() | search_match(cols, F.col("f_term")))
-    return joined.where(cond)
+        cond = cond & (F.col("f_term").isNull() | text_match(F.col("_text"), F.col("f_term"), cols))
+    out = joined.where(cond)
+    return out.drop("_text") if search else out
 
 
 def view_counts(features: DataFrame, views: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_FIELDS = ("sensor_id", "reading_date", "location", "parameter", "value", "status")
 
@@ -12,14 +13,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than the
+    """Spread a scan over all cores when it has fewer splits than the
     session's default parallelism (for instance one large Parquet row group,
-    which cannot be split).  Scans of many files or row groups, the normal
-    case on a cluster, are returned unchanged."""
+    which cannot be split).  Rows are dealt by their position in the scan,
+    which is balanced even when one sensor holds many rows, reads no column
+    (so later projections still prune the scan) and, unlike round-robin
+    repartitioning, needs no sort.  Scans of many files or row groups, the
+    normal case on a cluster, are returned unchanged."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, F.pmod(F.monotonically_increasing_id(), F.lit(cores)))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

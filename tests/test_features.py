@@ -75,9 +75,10 @@ def test_metric_names_are_checked():
 def test_plan_one_scan_two_exchanges_no_join_no_python(odd_clean):
     plan = feature_table(odd_clean)._jdf.queryExecution().executedPlan().toString()
     # Key shuffles: partials by their keys, then partials by sensor.  A
-    # round-robin spread of an under-split scan may come on top.
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert plan.count("Exchange") - plan.count("Exchange RoundRobinPartitioning") == 2
+    # spread of an under-split scan (by scan position) may come first.
+    spread = plan.count("Exchange hashpartitioning(pmod(_nondeterministic")
+    assert spread <= 1
+    assert plan.count("Exchange") - spread == 2
     assert "Join" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("FileScan") == 1
