@@ -242,6 +242,46 @@ WHERE r.endpoint = 'data' AND coalesce(r.row_limit, 1000) BETWEEN 1 AND 10000 AN
 FACET_VALUES_SQL = f"""{_WITH_FEATURES}
 SELECT DISTINCT sensor_id, location FROM features WHERE sensor_id IS NOT NULL AND location IS NOT NULL"""
 
+DAILY_ANY_BAD_SQL = f"""WITH {CLEAN_CTE}
+SELECT sensor_id, ts_date, CAST(max(is_bad) AS INTEGER) AS any_bad FROM clean GROUP BY sensor_id, ts_date"""
+
+DAILY_LOCATION_SQL = f"""WITH {CLEAN_CTE}
+SELECT sensor_id, ts_date, min(location) AS location FROM clean GROUP BY sensor_id, ts_date"""
+
+DAILY_PIVOT_SQL = f"""WITH {CLEAN_CTE},{DAILY_CTE} SELECT sensor_id, ts_date, {_METRICS} FROM daily"""
+
+DAY_MONTH_KEYS_SQL = f"""WITH {CLEAN_CTE} SELECT DISTINCT sensor_id, ts_date, ts_month FROM clean"""
+
+ATTACH_MONTHLY_SQL = f"""WITH {CLEAN_CTE},{DAILY_CTE},
+stats AS ({MONTHLY_STATS_SQL.split(CLEAN_CTE, 1)[1].strip()}),
+monthly AS (SELECT sensor_id, ts_month,
+       {_PIVOT}
+       FROM stats GROUP BY sensor_id, ts_month)
+SELECT d.sensor_id, d.ts_date, d.ts_month, {", ".join(f"p.mo_{st}_{m.lower()}" for m in DEFAULT_METRICS for st in ("avg", "std", "min", "max", "pct_bad", "count"))}
+FROM daily d LEFT JOIN monthly p ON d.sensor_id = p.sensor_id AND d.ts_month = p.ts_month"""
+
+_PARAMS = "list_filter([" + ", ".join(f"CASE WHEN has_{m} > 0 THEN '{m.capitalize()}' END" for m in _SERVED) + "], lambda x: x IS NOT NULL)"
+_AVGS = (
+    "map_from_entries(list_filter(["
+    + ", ".join(f"{{'k': '{m}', 'v': avg_{m}}}" for m in _SERVED)
+    + "], lambda e: e.v IS NOT NULL))"
+)
+
+METRIC_COVERAGE_SQL = f"""WITH s AS ({SENSOR_SUMMARY_SQL})
+SELECT sensor_id, {_PARAMS} AS parameters, {_AVGS} AS avg_values FROM s"""
+
+_HEAD = "sensor_id, location, days_of_data, first_reading, last_reading, total_readings, total_bad, total_pct_bad, days_active, bad_days_count, pct_bad_days"
+
+SENSOR_SUMMARY_RESPONSE_SQL = f"""WITH s AS ({SENSOR_SUMMARY_SQL})
+SELECT {_HEAD}, {_PARAMS} AS parameters, {_AVGS} AS avg_values FROM s"""
+
+SUMMARY_REQUEST_ROWS_SQL = f"""WITH s AS ({SENSOR_SUMMARY_SQL}),
+resp AS (SELECT {_HEAD}, {_PARAMS} AS parameters, {_AVGS} AS avg_values FROM s)
+SELECT r.request_id, {", ".join("p." + c.strip() for c in _HEAD.split(","))}, p.parameters, p.avg_values
+FROM api_requests r JOIN resp p ON p.sensor_id = r.sensor_id
+WHERE r.endpoint = 'summary' AND r.sensor_id <> ''"""
+
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "clean_readings": CLEAN_READINGS_SQL,
@@ -265,4 +305,13 @@ BY_QUERY = {
     "api_request_outcomes": API_REQUEST_OUTCOMES_SQL,
     "history_request_rows": HISTORY_REQUEST_ROWS_SQL,
     "facet_values": FACET_VALUES_SQL,
+    "daily_any_bad": DAILY_ANY_BAD_SQL,
+    "daily_location": DAILY_LOCATION_SQL,
+    "daily_pivot": DAILY_PIVOT_SQL,
+    "day_month_keys": DAY_MONTH_KEYS_SQL,
+    "attach_monthly": ATTACH_MONTHLY_SQL,
+    "attach_modal_location": MODAL_LOCATION_SQL,
+    "metric_coverage": METRIC_COVERAGE_SQL,
+    "sensor_summary_response": SENSOR_SUMMARY_RESPONSE_SQL,
+    "summary_request_rows": SUMMARY_REQUEST_ROWS_SQL,
 }

@@ -7,7 +7,7 @@ from sensorlake.plans import queries as q
 from tests.conftest import table_dir
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
-ROUNDED = {"sensor_summary"}
+ROUNDED = {"sensor_summary", "metric_coverage", "sensor_summary_response", "summary_request_rows"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
