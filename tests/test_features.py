@@ -80,5 +80,6 @@ def test_plan_one_scan_two_exchanges_no_join_no_python(odd_clean):
     assert spread <= 1
     assert plan.count("Exchange") - spread == 2
     assert "Join" not in plan
+    assert "SinglePartition" not in plan  # no unpartitioned window or global sort
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("FileScan") == 1
