@@ -72,23 +72,27 @@ def search_text(fields: list[str]) -> Column:
 
 
 def _per_field_match(fields: list[str], term: Column) -> Column:
+    if not fields:
+        return F.lit(False)
     return F.coalesce(F.exists(F.array(*_field_texts(fields)), lambda x: x.contains(term)), F.lit(False))
 
 
-def text_match(text: Column, term: Column, fields: list[str]) -> Column:
+def text_match(text: Column, term: Column, text_fields: list[str]) -> Column:
     """True when any field's text contains the (lower-cased) term.  A term
     without NUL cannot span two fields of the joined text, so one substring
-    test decides; a term holding NUL is checked field by field."""
+    test decides.  Only text columns can hold a NUL, so a term holding one
+    is checked against `text_fields` one by one."""
     return (
-        F.when(F.instr(term, _SEP) > 0, _per_field_match(fields, term))
+        F.when(F.instr(term, _SEP) > 0, _per_field_match(text_fields, term))
         .otherwise(F.coalesce(F.instr(text, term) > 0, F.lit(False)))
     )
 
 
-def search_match(fields: list[str], term: Column) -> Column:
-    """True when the text of any field contains the lower-cased term; NULL
-    never matches."""
-    return text_match(search_text(fields), term, fields)
+def search_match(rows: DataFrame, term: Column) -> Column:
+    """True when the text of any column of `rows` contains the lower-cased
+    term; NULL never matches."""
+    text_fields = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
+    return text_match(search_text(rows.columns), term, text_fields)
 
 
 def row_search(rows: DataFrame, term: str | None) -> DataFrame:
@@ -96,7 +100,7 @@ def row_search(rows: DataFrame, term: str | None) -> DataFrame:
     missing or empty term keeps every row; spaces are part of the term."""
     if term is None or term == "":
         return rows
-    return rows.where(search_match(rows.columns, F.lower(F.lit(term))))
+    return rows.where(search_match(rows, F.lower(F.lit(term))))
 
 
 def resolve_sort_column(column: str | None) -> str:

@@ -54,22 +54,57 @@ def state_rows(
     cols = served_columns(spec)
     served = features.select(*cols, *([search_text(cols).alias("_text")] if search else []))
     joined = states.join(served, "sensor_id")
-    cond = (F.col("f_location").isNull() | (F.col("location") == F.col("f_location"))) & (
-        F.col("f_bad").isNull() | (F.col("any_bad").cast("string") == F.col("f_bad"))
-    )
+    cond = _filters_pass()
     if search:
-        cond = cond & (F.col("f_term").isNull() | text_match(F.col("_text"), F.col("f_term"), cols))
+        cond = cond & (F.col("f_term").isNull() | text_match(F.col("_text"), F.col("f_term"), TEXT_FIELDS))
     out = joined.where(cond)
     return out.drop("_text") if search else out
 
 
+# The served columns that hold text (all others are numbers or days).
+TEXT_FIELDS = ["sensor_id", "location"]
+
+
+def _filters_pass() -> Column:
+    return (F.col("f_location").isNull() | (F.col("location") == F.col("f_location"))) & (
+        F.col("f_bad").isNull() | (F.col("any_bad").cast("string") == F.col("f_bad"))
+    )
+
+
+def state_counts(features: DataFrame, states: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Rows left after filter and search for each filter state.
+
+    States without a search term only need the number of rows per
+    (sensor, location, any_bad) group, so they are paired with one row per
+    group carrying the group's size; states with a term are paired with
+    every row of their sensor.  One join on (sensor, kind) does both, so the
+    feature rows are produced once."""
+    cols = served_columns(spec)
+    group = Window.partitionBy("sensor_id", "location", "any_bad")
+    rows = features.select(
+        "sensor_id",
+        "location",
+        "any_bad",
+        search_text(cols).alias("_text"),
+        F.count(F.lit(1)).over(group).alias("_group_rows"),
+        (F.row_number().over(group.orderBy("ts_date")) == 1).alias("_group_first"),
+    )
+    kinds = F.when(F.col("_group_first"), F.array(F.lit("row"), F.lit("group"))).otherwise(F.array(F.lit("row")))
+    right = rows.select("*", F.explode(kinds).alias("_kind"))
+    left = states.withColumn("_kind", F.when(F.col("f_term").isNull(), F.lit("group")).otherwise(F.lit("row")))
+    j = left.join(right, ["sensor_id", "_kind"])
+    cond = _filters_pass() & (F.col("f_term").isNull() | text_match(F.col("_text"), F.col("f_term"), TEXT_FIELDS))
+    n = F.when(F.col("_kind") == "group", F.col("_group_rows")).otherwise(F.lit(1))
+    return j.where(cond).groupBy(*FILTER_STATE).agg(F.sum(n).alias("n"))
+
+
 def view_counts(features: DataFrame, views: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Per view: outcome ('ok' / 'invalid'), record_count after filter and
     search, page_count, and rows_on_page for its page (0 past the end).
     Counting needs no sort: the page size bounds the rows on a page."""
     v = normalize_views(views)
     states = v.where("valid").select(*FILTER_STATE).distinct()
-    counts = state_rows(features, states, spec).groupBy(*FILTER_STATE).agg(F.count(F.lit(1)).alias("n"))
+    counts = state_counts(features, states, spec)
     j = v.alias("v").join(counts.alias("c"), _same_alias(FILTER_STATE), "left")
     size = spec.page_size
     n = F.when(F.col("v.valid"), F.coalesce(F.col("c.n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")

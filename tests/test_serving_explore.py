@@ -117,3 +117,17 @@ def test_batch_views_match_single_view_operators(spark, features):
         got = [(r.ts_date, r.row_pos) for r in batch.where(F.col("view_id") == v.view_id).collect()]
         assert sorted(got) == sorted(single)
         assert counts[v.view_id].record_count == len(single)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_view_counts_equal_row_by_row_counts(spark, folder):
+    d = table_dir(folder)
+    ft = feature_table(clean_readings(read_readings(spark, d)))
+    v = dashboard.normalize_views(read_table(spark, d, "dashboard_views"))
+    states = v.where("valid").select(*dashboard.FILTER_STATE).distinct()
+    fast = {tuple(r[:4]): r.n for r in dashboard.state_counts(ft, states).collect()}
+    brute = {
+        tuple(r[:4]): r["count"]
+        for r in dashboard.state_rows(ft, states).groupBy(*dashboard.FILTER_STATE).count().collect()
+    }
+    assert fast == brute
