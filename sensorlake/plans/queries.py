@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import cleaning, daily, explore, quality, rollups, serving, windows
 from sensorlake.operators.features import attach_monthly as _attach_monthly
 from sensorlake.operators.features import attach_profile as _attach_profile
-from sensorlake.operators.features import feature_columns, feature_layout as _feature_layout
+from sensorlake.operators.features import feature_layout as _feature_layout
 from sensorlake.operators.features import feature_table as _feature_table
 from sensorlake.operators.synthetic import synthetic_readings as _synthetic
 from sensorlake.plans import dashboard, requests
@@ -322,8 +322,6 @@ def check_suite(spark, data_dir):
     return quality.check_suite(_features(spark, data_dir), _bounds(spark, data_dir))
 
 
-FEATURE_COLUMNS = feature_columns()
-
 
 
 # ---- sources, sinks and jobs ----------------------------------------------
@@ -411,10 +409,7 @@ def csv_export(spark, data_dir):
         rows = ft.select(*cols).limit(0)
         _csv.write_single_csv(rows, path)
     else:
-        rows = _view_rows(ft, v)
-        _csv.write_single_csv(rows.select(*cols, "row_pos"), path + "_staged", order_by=["row_pos"])
-        staged = _csv.read_csv(spark, path + "_staged", rows.select(*cols, "row_pos").schema)
-        _csv.write_single_csv(staged.select(*cols), path)
+        _csv.write_single_csv(_view_rows(ft, v), path, order_by=["row_pos"], columns=cols)
     return _csv.read_csv(spark, path, ft.select(*cols).schema)
 
 
