@@ -81,18 +81,63 @@ def start_daily_rollup(
     return w.start()
 
 
-def read_rollup(spark: SparkSession, target: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Current rollup: for each (sensor, day) the row of the latest batch."""
+def _snapshots(target: str) -> str:
+    return target.rstrip("/") + "_snapshots"
+
+
+def _latest(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    cols = [c for c in rows.columns if c not in ("batch", "sensor_id", "ts_date")]
+    latest = rows.groupBy("sensor_id", "ts_date").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
+    return latest.select("sensor_id", "ts_date", *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def _empty(spark: SparkSession, spec: FeatureSpec) -> DataFrame:
+    schema = daily_rollup(clean_readings(spark.createDataFrame([], READINGS_SCHEMA)), spec).schema
+    return spark.createDataFrame([], schema)
+
+
+def _sources(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame | None:
+    """Latest snapshot (as one batch) plus the batch folders after it."""
     try:
         updates = spark.read.parquet(target)
     except AnalysisException:
-        schema = daily_rollup(clean_readings(spark.createDataFrame([], READINGS_SCHEMA)), spec).schema
-        return spark.createDataFrame([], schema)
-    cols = [c for c in updates.columns if c not in ("batch", "sensor_id", "ts_date")]
-    latest = updates.groupBy("sensor_id", "ts_date").agg(
-        F.max_by(F.struct(*cols), F.col("batch")).alias("r")
-    )
-    return latest.select("sensor_id", "ts_date", *[F.col(f"r.{c}").alias(c) for c in cols])
+        return None
+    if upto is not None:
+        updates = updates.where(F.col("batch") <= upto)
+    try:
+        snaps = spark.read.parquet(_snapshots(target))
+    except AnalysisException:
+        return updates
+    if upto is not None:
+        snaps = snaps.where(F.col("upto") <= upto)
+    last = snaps.agg(F.max("upto")).first()[0]
+    if last is None:
+        return updates
+    base = snaps.where(F.col("upto") == last).withColumnRenamed("upto", "batch")
+    return base.unionByName(updates.where(F.col("batch") > last))
+
+
+def read_rollup(spark: SparkSession, target: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Current rollup: for each (sensor, day) the row of the latest batch,
+    reading the latest snapshot and only the batches written after it."""
+    rows = _sources(spark, target)
+    return _empty(spark, spec) if rows is None else _latest(rows, spec)
+
+
+def compact_rollup(spark: SparkSession, target: str, spec: FeatureSpec = DEFAULT_SPEC) -> int | None:
+    """Write the rollup as of the newest finished batch as a snapshot next
+    to the store (`<target>_snapshots/upto=<batch>`), so later reads skip
+    older batch folders.  Idempotent; safe while the stream keeps writing
+    newer batches.  Returns the batch the snapshot covers."""
+    try:
+        upto = spark.read.parquet(target).agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        return None
+    if upto is None:
+        return None
+    snapshot = _latest(_sources(spark, target, upto), spec)
+    snapshot.write.mode("overwrite").parquet(f"{_snapshots(target)}/upto={upto}")
+    return upto
 
 
 def run_daily_rollup(

@@ -76,12 +76,17 @@ def test_rollup_restart_equals_batch(spark, tmp_dir):
     for m in months[:half]:
         readings.where(F.date_format("received_at", "yyyy-MM") == m).write.mode("append").parquet(src)
     rollup.run_daily_rollup(spark, src, target, ckpt, max_files_per_trigger=3)
+    first_snapshot = rollup.compact_rollup(spark, target)
+    assert first_snapshot is not None
+    assert rollup.compact_rollup(spark, target) == first_snapshot
     for m in months[half:]:
         readings.where(F.date_format("received_at", "yyyy-MM") == m).write.mode("append").parquet(src)
     got = rollup.run_daily_rollup(spark, src, target, ckpt, max_files_per_trigger=3)
     want = daily.daily_wide(clean_readings(readings))
     assert got.columns == want.columns
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), got.columns)
+    assert rollup.compact_rollup(spark, target) > first_snapshot
+    assert_same_rows(rows_of_spark(rollup.read_rollup(spark, target)), rows_of_spark(want), got.columns)
 
 
 def test_refresh_equals_full_rebuild(spark, tmp_dir):
