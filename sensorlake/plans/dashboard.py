@@ -168,22 +168,25 @@ def view_sorted_rows(features: DataFrame, views: DataFrame, spec: FeatureSpec =
 def view_page_rows(features: DataFrame, views: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The report rows shown on each valid view's page: view_id, row_pos,
     sensor_id, ts_date and the rendered report columns.  Pages past the
-    end give no rows."""
+    end give no rows.  Only rows that land on a requested page are
+    rendered as text."""
     size = spec.page_size
     v = normalize_views(views).where("valid")
     ranked = ranked_state_rows(features, v.select(*SORT_STATE).distinct(), spec)
     paged = ranked.select(
         *SORT_STATE,
-        "ts_date",
         "row_pos",
         F.ceil(F.col("row_pos") / F.lit(size)).cast("bigint").alias("page"),
-        *report_view_cols(),
+        *[c for c in REPORT_COLUMNS if c not in SORT_STATE],
     )
     j = v.alias("v").join(paged.alias("c"), _same_alias(SORT_STATE) & (F.col("v.page") == F.col("c.page")))
-    report = ["date_text", "location", "status", "good_streak_days", *REPORT_COLUMNS[4:]]
-    return j.select(
-        "v.view_id", "c.row_pos", F.col("c.sensor_id").alias("sensor_id"), "c.ts_date", *[f"c.{c}" for c in report]
+    shown = j.select(
+        F.col("v.view_id").alias("view_id"),
+        F.col("c.row_pos").alias("row_pos"),
+        F.col("c.sensor_id").alias("sensor_id"),
+        *[F.col(f"c.{c}").alias(c) for c in REPORT_COLUMNS],
     )
+    return shown.select("view_id", "row_pos", "sensor_id", "ts_date", *report_view_cols())
 
 
 def view_pages(features: DataFrame, views: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

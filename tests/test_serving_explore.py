@@ -131,3 +131,29 @@ def test_view_counts_equal_row_by_row_counts(spark, folder):
         for r in dashboard.state_rows(ft, states).groupBy(*dashboard.FILTER_STATE).count().collect()
     }
     assert fast == brute
+
+
+def test_batch_pages_match_single_view_pages(spark, features):
+    views = read_table(spark, table_dir("sf0.001"), "dashboard_views")
+    batch = dashboard.view_page_rows(features, views).cache()
+    assert batch.columns[:4] == ["view_id", "row_pos", "sensor_id", "ts_date"]
+    checked = 0
+    for v in dashboard.normalize_views(views).where("valid").orderBy("view_id").collect():
+        rows = serving.sensor_lookup(features, v.sensor_id)
+        rows = explore.column_filter(rows, v.f_location, v.f_bad)
+        rows = explore.row_search(rows, v.f_term)
+        ranked = explore.sort_rows(rows, v.sort_key, "desc" if v.descending else "asc")
+        page = explore.paginate(ranked, int(v.page))
+        want = sorted(
+            (r.row_pos, r.date_text, r.temperature, r.delta_pressure)
+            for r in page.select("row_pos", *explore.report_view_cols()).collect()
+        )
+        got = sorted(
+            (r.row_pos, r.date_text, r.temperature, r.delta_pressure)
+            for r in batch.where(F.col("view_id") == v.view_id).collect()
+        )
+        assert got == want
+        checked += bool(want)
+        if checked >= 4:
+            break
+    assert checked > 0
