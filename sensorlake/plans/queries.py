@@ -361,10 +361,13 @@ def parquet_scan(spark, data_dir):
 
 
 def _serving_target(spark):
+    """JDBC when spark.sensorlake.jdbc.* is complete, else a catalog table of
+    this run (its own name and folder, so runs never replace each other's)."""
     jdbc = _jobs.jdbc_options_from_conf(spark)
     if jdbc.complete:
         return jdbc
-    return _store.CatalogTable("sensorlake_serving", fresh_path(spark, "serving"))
+    path = fresh_path(spark, "serving")
+    return _store.CatalogTable("sensorlake_serving_" + path.rsplit("-", 1)[-1], path)
 
 
 def table_replace(spark, data_dir):
