@@ -126,13 +126,39 @@ def sort_rows(
 ) -> DataFrame:
     """Sort rows and number them 1.. in that order as row_pos.  Positions
     count within each group of `within` (a dashboard view is one sensor),
-    so no single task ever holds more than one group."""
+    so no single task ever holds more than one group.  With `within=()`
+    the whole input is numbered (see global_positions)."""
     key = resolve_sort_column(column)
     descending = str(direction).lower() == "desc"
+    if not within:
+        return global_positions(rows, sort_keys(key, descending))
     w = Window.partitionBy(*within).orderBy(*sort_keys(key, descending))
     return rows.select("*", F.row_number().over(w).cast("bigint").alias("row_pos"))
 
 
+def global_positions(rows: DataFrame, order: list[Column], name: str = "row_pos") -> DataFrame:
+    """Number all rows 1.. in `order` without gathering them in one task.
+
+    The rows are range-partitioned and sorted, then checkpointed (a reliable
+    copy in the session's checkpoint directory) so that counting and
+    numbering see the same partitions.  Each partition's offset comes from
+    the row counts of the partitions before it: a table with one row per
+    partition, small by construction."""
+    from sensorlake.workdir import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    sorted_rows = rows.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
+    )
+    sorted_rows = sorted_rows.checkpoint(eager=True)
+    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = sorted_rows.join(F.broadcast(offsets), "_part")
+    pos = (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint").alias(name)
+    return numbered.select(*rows.columns, pos)
+
+
 def paginate(
     sorted_rows: DataFrame, page: int, page_size: int | None = None, within: tuple[str, ...] = ("sensor_id",)
 ) -> DataFrame:

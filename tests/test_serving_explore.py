@@ -157,3 +157,14 @@ def test_batch_pages_match_single_view_pages(spark, features):
         if checked >= 4:
             break
     assert checked > 0
+
+
+def test_global_positions_number_whole_input(spark, features):
+    s = explore.sort_rows(features.select("sensor_id", "ts_date", "temperature").repartition(5), "temperature", "desc", within=())
+    got = [(r.sensor_id, r.ts_date, r.row_pos) for r in s.collect()]
+    assert sorted(p for _, _, p in got) == list(range(1, len(got) + 1))
+    ordered = features.orderBy(
+        F.col("temperature").desc_nulls_last(), F.col("sensor_id").asc_nulls_last(), F.col("ts_date").asc_nulls_last()
+    ).select("sensor_id", "ts_date").collect()
+    by_pos = [(a, b) for a, b, _ in sorted(got, key=lambda x: x[2])]
+    assert by_pos == [(r.sensor_id, r.ts_date) for r in ordered]
