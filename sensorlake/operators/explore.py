@@ -168,11 +168,13 @@ def paginate(
     size = page_size or DEFAULT_SPEC.page_size
     if page < 1:
         raise ValueError(f"page must be at least 1, got {page}")
-    group = Window.partitionBy(*within)
-    counted = sorted_rows.select(
-        "*",
-        F.count(F.lit(1)).over(group).alias("record_count"),
-    ).withColumn("page_count", F.ceil(F.col("record_count") / F.lit(size)).cast("bigint"))
+    if within:
+        record_count = F.count(F.lit(1)).over(Window.partitionBy(*within))
+    else:  # globally numbered rows: one count for the whole input
+        record_count = F.lit(sorted_rows.count()).cast("bigint")
+    counted = sorted_rows.select("*", record_count.alias("record_count")).withColumn(
+        "page_count", F.ceil(F.col("record_count") / F.lit(size)).cast("bigint")
+    )
     lo, hi = (page - 1) * size + 1, page * size
     return counted.where(F.col("row_pos").between(lo, hi))
 

@@ -168,3 +168,15 @@ def test_global_positions_number_whole_input(spark, features):
     ).select("sensor_id", "ts_date").collect()
     by_pos = [(a, b) for a, b, _ in sorted(got, key=lambda x: x[2])]
     assert by_pos == [(r.sensor_id, r.ts_date) for r in ordered]
+
+
+def test_global_pages_concatenate(spark, features):
+    rows = features.select("sensor_id", "ts_date", "humidity")
+    s = explore.sort_rows(rows, "humidity", "asc", within=())
+    n = rows.count()
+    pages = []
+    for k in range(1, -(-n // 250) + 2):
+        p = explore.paginate(s, k, page_size=250, within=()).orderBy("row_pos").collect()
+        assert all(r.record_count == n and r.page_count == -(-n // 250) for r in p)
+        pages += [r.row_pos for r in p]
+    assert pages == list(range(1, n + 1))
