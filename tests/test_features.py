@@ -83,3 +83,11 @@ def test_plan_one_scan_two_exchanges_no_join_no_python(odd_clean):
     assert "SinglePartition" not in plan  # no unpartitioned window or global sort
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("FileScan") == 1
+
+
+def test_sensor_filter_reaches_the_scan(odd_clean):
+    from sensorlake.operators.serving import sensor_lookup
+
+    plan = sensor_lookup(feature_table(odd_clean), "sensor_x")._jdf.queryExecution().optimizedPlan().toString()
+    lowest_filter = [line for line in plan.split("\n") if "Filter" in line][-1]
+    assert "sensor_x" in lowest_filter and "reading_date" in lowest_filter
