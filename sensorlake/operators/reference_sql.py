@@ -282,6 +282,27 @@ FROM api_requests r JOIN resp p ON p.sensor_id = r.sensor_id
 WHERE r.endpoint = 'summary' AND r.sensor_id <> ''"""
 
 
+# Row-level cleaning steps over the raw readings; received_at as naive UTC.
+_RAW_TAIL = "CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS received_at, source_file"
+
+NORMALIZE_STRINGS_SQL = f"""SELECT trim(sensor_id, ' ') AS sensor_id, reading_date, {_title('location')} AS location,
+       {_title('parameter')} AS parameter, value, upper(trim(status, ' ')) AS status, {_RAW_TAIL}
+FROM readings"""
+
+PARSE_DATES_SQL = f"""SELECT sensor_id, location, parameter, value, status, {_RAW_TAIL}, {_DAY} AS ts_date
+FROM readings"""
+
+DROP_UNDATED_SQL = f"""SELECT * FROM ({PARSE_DATES_SQL}) t WHERE ts_date IS NOT NULL"""
+
+CALENDAR_PARTS_SQL = f"""SELECT *, CAST(year(ts_date) AS INTEGER) AS year, CAST(month(ts_date) AS INTEGER) AS month,
+       CAST(day(ts_date) AS INTEGER) AS day, CAST(date_trunc('month', ts_date) AS DATE) AS ts_month
+FROM ({DROP_UNDATED_SQL}) d"""
+
+CANONICAL_STATUS_SQL = f"""SELECT sensor_id, reading_date, location, parameter, value, {_STATUS} AS status, {_RAW_TAIL}
+FROM readings"""
+
+BAD_FLAG_SQL = f"""SELECT *, CASE WHEN status = 'BAD' THEN 1 ELSE 0 END AS is_bad FROM ({CANONICAL_STATUS_SQL}) c"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "clean_readings": CLEAN_READINGS_SQL,
@@ -314,4 +335,10 @@ BY_QUERY = {
     "metric_coverage": METRIC_COVERAGE_SQL,
     "sensor_summary_response": SENSOR_SUMMARY_RESPONSE_SQL,
     "summary_request_rows": SUMMARY_REQUEST_ROWS_SQL,
+    "normalize_strings": NORMALIZE_STRINGS_SQL,
+    "parse_dates": PARSE_DATES_SQL,
+    "drop_undated": DROP_UNDATED_SQL,
+    "calendar_parts": CALENDAR_PARTS_SQL,
+    "canonical_status": CANONICAL_STATUS_SQL,
+    "bad_flag": BAD_FLAG_SQL,
 }
