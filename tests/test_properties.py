@@ -126,3 +126,29 @@ def test_two_decimal_text(spark, values):
     got = {r.i: (r.a, r.b) for r in df.select("i", fixed2(F.col("x")).alias("a"), signed_fixed2(F.col("x")).alias("b")).collect()}
     for i, v in enumerate(values):
         assert got[i] == (_python_fixed2(v), _python_fixed2(v, signed=True)), v
+
+
+def _python_title(x):
+    if x is None:
+        return None
+    return " ".join(w[:1].upper() + w[1:] for w in x.lower().split(" "))
+
+
+place = st.one_of(st.none(), st.text(alphabet="abcXYZ -äÖüÉé", max_size=14))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(place, place, place, place), min_size=1, max_size=40))
+def test_title_case_and_idempotent_normalization(spark, rows):
+    from sensorlake.functions.text import title_case
+    from sensorlake.operators.cleaning import normalize_strings
+
+    df = spark.createDataFrame(
+        [(i, a, b, c, d) for i, (a, b, c, d) in enumerate(rows)],
+        "i int, sensor_id string, location string, parameter string, status string",
+    )
+    got = {r.i: r.t for r in df.select("i", title_case(F.col("location")).alias("t")).collect()}
+    assert [got[i] for i in range(len(rows))] == [_python_title(r[1]) for r in rows]
+    once = normalize_strings(df)
+    twice = normalize_strings(once)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
