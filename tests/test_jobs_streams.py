@@ -25,6 +25,7 @@ def test_synthetic_is_seeded_and_ignores_partitioning(spark):
     share = a.agg(F.avg((F.col("status") == "Bad").cast("double"))).first()[0]
     assert abs(share - 0.03) < 0.005
     assert a.groupBy("parameter").count().count() == 8
+    assert {r["count"] for r in a.groupBy("parameter").count().collect()} == {12_500}
     rng = {r.parameter: (r.gen_min, r.gen_max) for r in specs.collect()}
     bad = a.where(
         ~F.col("value").between(
