@@ -73,10 +73,31 @@ def jdbc_sink(df: DataFrame, options: JdbcOptions, mode: str = "overwrite") -> b
     return True
 
 
-def jdbc_scan(spark: SparkSession, options: JdbcOptions, sensor_id: str | None = None) -> DataFrame:
+def month_predicates(first_month: str, last_month: str) -> list[str]:
+    """One WHERE clause per calendar month from first_month to last_month
+    ('yyyy-MM'), for reading a large serving table over JDBC with one task
+    per month."""
+    y, m = map(int, first_month.split("-"))
+    y_end, m_end = map(int, last_month.split("-"))
+    out = []
+    while (y, m) <= (y_end, m_end):
+        ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
+        out.append(f"ts_date >= DATE '{y:04d}-{m:02d}-01' AND ts_date < DATE '{ny:04d}-{nm:02d}-01'")
+        y, m = ny, nm
+    return out
+
+
+def jdbc_scan(
+    spark: SparkSession, options: JdbcOptions, sensor_id: str | None = None, predicates: list[str] | None = None
+) -> DataFrame:
     """Read the serving table over JDBC; an exact sensor-id predicate is
-    pushed down to the database as a bound parameter."""
-    df = spark.read.jdbc(options.url, options.table, properties=options.props())
+    pushed down to the database as a bound parameter.  `predicates` (for
+    example month_predicates) split a full read into one query per
+    partition instead of a single connection reading everything."""
+    if predicates:
+        df = spark.read.jdbc(options.url, options.table, predicates=predicates, properties=options.props())
+    else:
+        df = spark.read.jdbc(options.url, options.table, properties=options.props())
     return df if sensor_id is None else df.where(F.col("sensor_id") == F.lit(sensor_id))
 
 

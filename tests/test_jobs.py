@@ -76,3 +76,15 @@ def test_jdbc_options_from_session(spark):
         assert o.url == "jdbc:example://host/db" and not o.complete
     finally:
         spark.conf.unset("spark.sensorlake.jdbc.url")
+
+
+def test_month_predicates_cover_each_month_once():
+    from sensorlake.sources.serving_store import month_predicates
+
+    p = month_predicates("2024-11", "2025-02")
+    assert p == [
+        "ts_date >= DATE '2024-11-01' AND ts_date < DATE '2024-12-01'",
+        "ts_date >= DATE '2024-12-01' AND ts_date < DATE '2025-01-01'",
+        "ts_date >= DATE '2025-01-01' AND ts_date < DATE '2025-02-01'",
+        "ts_date >= DATE '2025-02-01' AND ts_date < DATE '2025-03-01'",
+    ]
