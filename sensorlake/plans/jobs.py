@@ -57,12 +57,20 @@ def generate_readings_job(
 
 
 def process_readings_job(
-    spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet", spec: FeatureSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    fmt: str = "parquet",
+    spec: FeatureSpec = DEFAULT_SPEC,
+    partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read raw readings, clean them, build the feature table and overwrite
-    it as Parquet at `output_path`; returns the dataset read back."""
+    it as Parquet at `output_path` (unpartitioned by default; partition by
+    ts_month to let readers prune months); returns the dataset read back.
+    Files come out sorted by sensor and day, so Parquet statistics let a
+    one-sensor read skip most row groups."""
     features = feature_table(clean_readings(read_raw_readings(spark, input_path, fmt)), spec)
-    write_parquet(features, output_path)
+    write_parquet(features, output_path, partition_by)
     return read_parquet(spark, output_path)
 
 
@@ -127,6 +135,7 @@ def main(argv=None) -> int:
     pr.add_argument("input")
     pr.add_argument("output")
     pr.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    pr.add_argument("--partition-by", default="", help="comma-separated columns, e.g. ts_month")
     ld = sub.add_parser("load", help="feature table Parquet -> serving table, then checks")
     ld.add_argument("input")
     ld.add_argument("--table", default="sensor_features")
@@ -142,7 +151,9 @@ def main(argv=None) -> int:
             specs = read_parquet(spark, a.specs) if a.specs else None
             print(generate_readings_job(spark, a.output, specs, a.rows, a.seed).count(), "rows written")
         elif a.job == "process":
-            print(process_readings_job(spark, a.input, a.output, a.format).count(), "feature rows written")
+            parts = tuple(c for c in a.partition_by.split(",") if c)
+            written = process_readings_job(spark, a.input, a.output, a.format, partition_by=parts)
+            print(written.count(), "feature rows written")
         elif a.job == "load":
             jdbc = jdbc_options_from_conf(spark)
             target = jdbc if jdbc.complete else CatalogTable(a.table, a.table_path or f"{a.input.rstrip('/')}_serving")
