@@ -23,7 +23,7 @@ from sensorlake.plans import refresh as _refresh
 from sensorlake.sources import csv as _csv
 from sensorlake.sources import parquet as _parquet
 from sensorlake.sources import serving_store as _store
-from sensorlake.sources.tables import read_readings, read_table
+from sensorlake.sources.tables import read_readings, read_table, table_path
 from sensorlake.spec import DEFAULT_SPEC
 from sensorlake.workdir import fresh_path
 
@@ -426,14 +426,10 @@ def generate_readings_job(spark, data_dir):
 
 
 def process_readings_job(spark, data_dir):
-    from sensorlake.sources.tables import table_path
-
     return _jobs.process_readings_job(spark, table_path(data_dir, "readings"), fresh_path(spark, "features"))
 
 
 def load_serving_table_job(spark, data_dir):
-    from sensorlake.sources.tables import table_path
-
     features_path = fresh_path(spark, "features")
     _jobs.process_readings_job(spark, table_path(data_dir, "readings"), features_path)
     return _jobs.load_serving_table_job(
@@ -444,8 +440,6 @@ def load_serving_table_job(spark, data_dir):
 def end_to_end(spark, data_dir):
     """The whole batch; returns the check rows instead of raising (the
     command-line job exits non-zero on FAIL or ERROR)."""
-    from sensorlake.sources.tables import table_path
-
     return _jobs.end_to_end(
         spark,
         table_path(data_dir, "readings"),
