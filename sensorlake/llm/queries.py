@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.jaccard_join import similar_groups
 from sensorlake.llm.language_id import fit_language_model, predict_language
 from sensorlake.llm.quality_model import fit_quality_model, quality_score
 from sensorlake.llm.rows import held_out, table
@@ -43,3 +44,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality_model(docs, table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: 85% of runs of four words in common."""
+    return similar_groups(table(spark, data_dir, "documents"), size=4, percent=85)

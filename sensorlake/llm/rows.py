@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from sensorlake.workdir import checkpoint_root
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -66,3 +68,9 @@ def map_batches(
 def held_out(doc_id: Column) -> Column:
     """True for the third of documents that models never learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def settled(frame: DataFrame) -> DataFrame:
+    """The frame computed and saved in the session's shared checkpoint folder."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
