@@ -16,8 +16,9 @@ size of the sets' symmetric difference, which the similarity limit bounds.
   agreement is below one in a million million.
 * In each group of equal segments, one pivot is compared with all others by
   their whole sets.  Only documents that are still in different components
-  after that are compared with each other, and each document may leave out its
-  few most common segments, as similar sets agree in more than these.
+  after that are compared with each other, and each document may leave out the
+  few segments that it shares with the most components, such as those of a
+  common passage, as similar sets agree in more than these.
 """
 
 from __future__ import annotations
@@ -164,11 +165,10 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     # What the pivots left open: documents that share a segment but not a component.
     number = F.col("key").bitwiseAND(BANDS - 1)
     spare = F.array(*(F.lit(band(n, percent)[3] // 2) for n in range(BANDS - 1)))[number.cast("int")]
-    rank = F.row_number().over(Window.partitionBy("node", number).orderBy(F.desc("nodes"), "key"))
-    informative = members.where("nodes > 2").withColumn("rank", rank).where(F.col("rank") > spare)
-    placed = informative.join(components, "node", "left").select("key", "node", "pivot", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_groups = placed.join(mixed, "key").where("node <> pivot")
+    placed = members.where("nodes > 2").join(components, "node", "left").select("key", "node", "pivot", F.coalesce("component", "node").alias("component"))
+    mixed = placed.select("key", "component").distinct().groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1")
+    rank = F.row_number().over(Window.partitionBy("node", number).orderBy(F.desc("parts"), "key"))
+    open_groups = placed.join(mixed, "key").withColumn("rank", rank).where(F.col("rank") > spare).where("node <> pivot").select("key", "node", "component")
     other = open_groups.select("key", F.col("node").alias("b"), F.col("component").alias("component_b"))
     pairs = open_groups.withColumnRenamed("node", "a").join(other, "key").where("a < b AND component <> component_b").select("a", "b").distinct()
     more = settled(verified(pairs, docs, size, percent))

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.jaccard_join import similar_groups
 from sensorlake.llm.language_id import fit_language_model, predict_language
+from sensorlake.llm.neighbours import nearest
 from sensorlake.llm.quality_model import fit_quality_model, quality_score
 from sensorlake.llm.rows import held_out, table
 from sensorlake.llm.secret_scan import find_secrets
 from sensorlake.llm.sentencepiece_codec import tokenize_documents
+from sensorlake.llm.source_mixing import mix, with_levels
+
+#: Share of all tokens that a mixture takes, and weights of its tree's nodes; others weigh 1.
+MIXTURE_SHARE = 0.8
+MIXTURE_WEIGHTS = {"domain": {"short": 1.0, "article": 3.0, "long": 2.0}, "lang": {"en": 4.0, "de": 2.0}}
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +55,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: 85% of runs of four words in common."""
     return similar_groups(table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that a mixture by form, language and source takes, and how often."""
+    return mix(with_levels(table(spark, data_dir, "documents")), MIXTURE_SHARE, MIXTURE_WEIGHTS, epochs=3)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
