@@ -12,13 +12,16 @@ size of the sets' symmetric difference, which the similarity limit bounds.
 * A band's sketches have more segments than similar sets can differ in, so by
   the pigeonhole principle such sets agree in some segments: they meet in a
   join on equal segments.  For large sets fewer segments do, as the differences
-  fall on them at random: their number is chosen so that the chance of no
-  agreement is below one in a million million.
+  fall on them at random: their number is chosen so that the chance of too
+  little agreement is below one in a million million.
+* Shingles that many documents have, such as those of a common passage, are left
+  out of the sketches, which takes nothing from the bound.  Documents that
+  consist of little else meet under the sketches of their whole sets.
 * In each group of equal segments, one pivot is compared with all others by
   their whole sets.  Only documents that are still in different components
   after that are compared with each other, and each document may leave out the
-  few segments that it shares with the most components, such as those of a
-  common passage, as similar sets agree in more than these.
+  few segments that it shares with the most components, as similar sets agree
+  in more than these.
 """
 
 from __future__ import annotations
@@ -37,9 +40,11 @@ from sensorlake.llm.rows import map_batches, per_text, settled
 SHINGLE = 5
 PERCENT = 80
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: A key's lowest bits hold its band; 64 bands reach beyond any text.
+#: A key's lowest bits hold its band, and whether the sketch is of the whole set.
 BANDS = 64
 FILTER_BITS = 1 << 23
+#: Common shingles are those that this many of about so many documents have.
+COMMON, SAMPLE = 10, 4_000
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -64,23 +69,26 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
 
 @lru_cache(maxsize=None)
 def band(number: int, percent: int) -> tuple[int, int, int, int]:
-    """Least size, size above the largest, segments, and how many a document may leave out."""
+    """Least size, size above the largest, segments, and how many a document may leave out for each of two reasons."""
     least = 1
     for _ in range(number):
         least = math.ceil(least * 1.5)
     above = math.ceil(least * 1.5)
     differing = 2 * (above - 1) * (100 - percent) // (100 + percent)
-    enough = 1
-    while enough <= differing and enough * math.exp(-differing / enough) < 30:
-        enough += 1 + enough // 64
-    spare = 2 + enough // 8
-    return least, above, min(enough, differing + 1) + spare, spare
+    spare = min(8, 2 + differing // 20)
+    surely = differing + 1 + 2 * spare
+    segments = 85  # equal segments to expect: fewer than 2 * 8 + 1 are then as good as impossible
+    while segments < surely and segments * math.exp(-differing / segments) < 85:
+        segments += 1 + segments // 64
+    return least, above, min(segments, surely), spare
 
 
-def segment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+def segment_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """The keys under which a set meets similar ones, one for each segment of its sketches.
 
-    Empty segments are left out if they are few.
+    Of two similar sets, at least one segment's key that isn't left out is the
+    same: either one of them has few empty segments without the common shingles,
+    or both use the sketches of their whole sets, too.
     """
     if not len(hashes):
         return np.zeros(0, np.int64)
@@ -88,23 +96,48 @@ def segment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     while band(number, percent)[1] <= len(hashes):
         number += 1
     bands = [number] + [number + 1] * (len(hashes) * 100 // percent >= band(number + 1, percent)[0])
+    rare = hashes[~np.isin(hashes, common)]
     found = []
     for number in bands:
         _, _, segments, spare = band(number, percent)
-        at = ((hashes >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(at, prepend=np.uint64(segments)))
-        sketch = np.bitwise_xor.reduceat(hashes, starts)
-        used = at[starts]
-        if segments - len(used) > spare // 2:  # too many empty segments to leave all of them out
-            full = np.zeros(segments, np.uint64)
-            full[used] = sketch
-            sketch, used = full, np.arange(segments, dtype=np.uint64)
-        keys = (sketch ^ (used * MIX)) * MIX
-        keys ^= keys >> np.uint64(31)
-        found.append((keys & ~np.uint64(BANDS - 1) | np.uint64(number)).view(np.int64))
+        used, sketch = sketched(rare, segments)
+        found.append(keys_of(used, sketch, number))
+        if segments - len(used) > spare:
+            used, sketch = sketched(hashes, segments)
+            if segments - len(used) > spare:
+                full = np.zeros(segments, np.uint64)
+                full[used] = sketch
+                used, sketch = np.arange(segments, dtype=np.uint64), full
+            found.append(keys_of(used, sketch, number + BANDS))
     return np.concatenate(found)
 
 
+def sketched(hashes: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments that aren't empty, and the XOR of the hashes in each."""
+    at = ((hashes >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(at, prepend=np.uint64(segments)))
+    return at[starts], np.bitwise_xor.reduceat(hashes, starts) if len(starts) else hashes
+
+
+def keys_of(used: np.ndarray, sketch: np.ndarray, kind: int) -> np.ndarray:
+    keys = (sketch ^ (used * MIX)) * MIX
+    keys ^= keys >> np.uint64(31)
+    return (keys & ~np.uint64(2 * BANDS - 1) | np.uint64(kind)).view(np.int64)
+
+
+def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Shingles that many documents have, from a sample of bounded size; any set gives right results."""
+    share = min(1.0, SAMPLE / max(docs.count(), 1))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("common")), F.lit(1_000_000)) < int(1_000_000 * share))
+
+    def shingles(rows):
+        for (text,) in rows:
+            yield from ((h,) for h in shingle_hashes(text, size).view(np.int64).tolist())
+
+    counted = map_batches(drawn.select("text"), "shingle long", shingles).groupBy("shingle").count().where(F.col("count") >= COMMON)
+    return np.array([shingle for shingle, _ in counted.collect()], np.int64).view(np.uint64)
+
+
 def similar(first: Column, second: Column, size: int, percent: int) -> Column:
     """Whether the shingle sets of two texts reach the limit, compared in full."""
 
@@ -145,11 +178,13 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
 
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
+
     def sketch(rows):
         for doc_id, text in rows:
             hashes = shingle_hashes(text, size)
             same = np.bitwise_xor.reduce(hashes), (hashes * (hashes >> np.uint64(7))).sum(dtype=np.uint64)
-            yield doc_id, len(hashes), np.array(same, np.uint64).tobytes(), segment_keys(hashes, percent)
+            yield doc_id, len(hashes), np.array(same, np.uint64).tobytes(), segment_keys(hashes, common.value, percent)
 
     sketches = settled(map_batches(docs, "doc_id long, n_shingles long, same binary, keys array<long>", sketch, size=1024))
     filled = sketches.where("n_shingles > 0")
@@ -163,8 +198,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     components = connected_components(links)
 
     # What the pivots left open: documents that share a segment but not a component.
-    number = F.col("key").bitwiseAND(BANDS - 1)
-    spare = F.array(*(F.lit(band(n, percent)[3] // 2) for n in range(BANDS - 1)))[number.cast("int")]
+    number = F.col("key").bitwiseAND(2 * BANDS - 1)
+    spare = F.array(*(F.lit(band(n, percent)[3]) for n in range(BANDS)))[(number % BANDS).cast("int")]
     placed = members.where("nodes > 2").join(components, "node", "left").select("key", "node", "pivot", F.coalesce("component", "node").alias("component"))
     mixed = placed.select("key", "component").distinct().groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1")
     rank = F.row_number().over(Window.partitionBy("node", number).orderBy(F.desc("parts"), "key"))
