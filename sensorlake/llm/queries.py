@@ -9,6 +9,7 @@ from sensorlake.llm.jaccard_join import similar_groups
 from sensorlake.llm.language_id import fit_language_model, predict_language
 from sensorlake.llm.neighbours import nearest
 from sensorlake.llm.quality_model import fit_quality_model, quality_score
+from sensorlake.llm.repeats import remove_repeats
 from sensorlake.llm.rows import held_out, table
 from sensorlake.llm.secret_scan import find_secrets
 from sensorlake.llm.sentencepiece_codec import tokenize_documents
@@ -65,3 +66,9 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    cut = remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
