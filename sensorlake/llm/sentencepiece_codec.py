@@ -31,7 +31,7 @@ from sensorlake.llm.rows import per_text
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 LONG_WORD = 64
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 class PieceCodec:
@@ -210,5 +210,16 @@ def tokenize_documents(docs: DataFrame, model_path: str | None = None) -> DataFr
     NULL ids and text and no tokens; an empty one has an empty list.  A space
     mark that is part of a text comes back as a space, as in the library.
     """
-    encoded = docs.select("doc_id", encode(F.col("text"), model_path).alias("token_ids"))
-    return encoded.select("doc_id", "token_ids", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"), decode(F.col("token_ids"), model_path).alias("decoded"))
+    path = model_file(model_path)
+
+    def make():
+        pieces = codec(path)
+
+        def both(text):
+            ids = None if text is None else pieces.encode(text)
+            return ids, len(ids or ()), None if ids is None else pieces.decode(ids)
+
+        return both
+
+    found = per_text("token_ids array<int>, n_tokens int, decoded string", make)(F.col("text"))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
