@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A whole day text: 4-digit year, 2-digit month, 2-digit day, with one of the
 # separators '-', '.', '/' used twice (yyyy-MM-dd, yyyy.MM.dd, yyyy/MM/dd).
-_DAY_SHAPE = r"^[0-9]{4}([-./])[0-9]{2}\1[0-9]{2}$"
+_DAY_SHAPE = r"^[0-9]{4}([-./])[0-9]{2}\1[0-9]{2}\z"
 
 
 def parse_day(c: Column) -> Column:

@@ -8,6 +8,7 @@ or ERROR, and `raise_on_failure` fails the job afterwards.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 PASS, FAIL, INFO, ERROR = "PASS", "FAIL", "INFO", "ERROR"
 
 # Validity bounds of the range check (lower, upper; None = unchecked), as
@@ -273,12 +276,13 @@ def run_checks(
     try:
         try:
             measures = _evaluate(features, runnable, bounds)
-        except Exception:  # isolate the failing check: evaluate one by one
+        except Exception as error:  # isolate the failing check: evaluate one by one
+            log.warning("checks are evaluated one by one after an error: %s", error)
             for c in runnable:
                 try:
                     measures.update(_evaluate(features, [c], bounds))
                 except Exception:
-                    pass
+                    log.exception("check %s can't be evaluated", c.name)
     finally:
         features.unpersist()
     results = []
@@ -290,6 +294,9 @@ def run_checks(
         verdict = c.rule(m)
         status = INFO if verdict is None else (PASS if verdict else FAIL)
         results.append((c.name, status, m))
+    for name, status, m in results:
+        if status in (FAIL, ERROR):
+            log.error("check %s: %s %s", name, status, m)
     return results
 
 

@@ -20,7 +20,7 @@ from sensorlake.spec import DEFAULT_SPEC, FeatureSpec
 
 
 def forecast_inputs(features: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[DataFrame, list[str]]:
-    """Rows with a next day, the label and numeric inputs (NULL -> 0 plus a
+    """Every sensor-day, its label (NULL on a sensor's latest day) and numeric inputs (NULL -> 0 plus a
     missing-value indicator)."""
     w = Window.partitionBy("sensor_id").orderBy("ts_date")
     ms = [m.lower() for m in spec.served_metrics]
@@ -36,7 +36,7 @@ def forecast_inputs(features: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tu
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"x_{c}") for c in raw],
         *[F.col(c).isNull().cast("double").alias(f"m_{c}") for c in raw],
     )
-    rows = base.where(F.col("label_raw").isNotNull()).withColumn("label", F.col("label_raw").cast("double"))
+    rows = base.withColumn("label", F.col("label_raw").cast("double"))
     inputs = ["today_bad", "streak", "bad_share_so_far"] + [f"x_{c}" for c in raw] + [f"m_{c}" for c in raw]
     # NaN inputs (from NaN readings) would poison the fit; treat them as 0.
     rows = rows.select(
@@ -48,7 +48,9 @@ def forecast_inputs(features: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tu
 def next_day_bad_forecast(
     features: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, train_share: float = 0.75, reg: float = 0.01
 ) -> DataFrame:
-    """sensor_id, ts_date, label, probability (of a bad next day),
+    """Forecasts for every sensor-day, the latest ones included, whose label is NULL.
+
+    Columns: sensor_id, ts_date, label, probability (of a bad next day),
     prediction and split ('train' for days before the cut, else 'test').
     The cut is the day at `train_share` of the data's day range."""
     rows, inputs = forecast_inputs(features, spec)
@@ -59,7 +61,7 @@ def next_day_bad_forecast(
         cut = span["lo"] + (span["hi"] - span["lo"]) * train_share
     split = F.when(F.col("ts_date") < F.lit(cut), F.lit("train")).otherwise(F.lit("test")) if cut else F.lit("test")
     rows = rows.withColumn("split", split)
-    train = rows.where(F.col("split") == "train")
+    train = rows.where((F.col("split") == "train") & F.col("label").isNotNull())
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="raw_features"),

@@ -16,7 +16,7 @@ from sensorlake.operators.features import attach_profile as _attach_profile
 from sensorlake.operators.features import feature_layout as _feature_layout
 from sensorlake.operators.features import feature_table as _feature_table
 from sensorlake.operators.synthetic import synthetic_readings as _synthetic
-from sensorlake.plans import dashboard, requests
+from sensorlake.plans import dashboard, reports, requests
 from sensorlake.plans import forecast as _forecast
 from sensorlake.plans import jobs as _jobs
 from sensorlake.plans import refresh as _refresh
@@ -463,3 +463,18 @@ def feature_refresh_upsert(spark, data_dir):
 
 def next_day_bad_forecast(spark, data_dir):
     return _forecast.next_day_bad_forecast(_features(spark, data_dir))
+
+
+# ---- reports ---------------------------------------------------------------
+
+
+def sensor_gap_report(spark, data_dir):
+    return reports.sensor_gaps(_clean(spark, data_dir))
+
+
+def duplicate_delivery_report(spark, data_dir):
+    return reports.duplicate_deliveries(read_readings(spark, data_dir))
+
+
+def fleet_health_report(spark, data_dir):
+    return reports.fleet_health(_daily(spark, data_dir))

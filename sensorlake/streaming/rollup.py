@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators.cleaning import clean_readings
 from sensorlake.operators.daily import is_metric
 from sensorlake.spec import DEFAULT_SPEC, FeatureSpec
+from sensorlake.streaming.landing import ANY_AGE
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -67,7 +68,7 @@ def start_daily_rollup(
 ) -> StreamingQuery:
     """Start the rollup over Parquet reading files appearing under
     `readings_root`."""
-    reader = spark.readStream.schema(READINGS_SCHEMA)
+    reader = spark.readStream.schema(READINGS_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(readings_root)
