@@ -6,14 +6,18 @@ in another document or the same one.
 Every string of that length has an anchor: the leftmost of its shorter strings
 with the smallest hash.  Equal strings have equal anchors, so only where an
 anchor occurs twice can a string be repeated.  Strings in a row with one anchor
-form a run.  Where a whole run occurs twice, all its strings do; the few runs
-that only partly agree with others are compared string by string.  Counts are
-summed before they are shuffled, so a passage that very many documents share
-makes no large group.
+form a run.  Where a whole run occurs twice, all its strings do.  Runs that only
+partly agree with others are cut into blocks of neighbouring strings, at fixed
+distances from the anchor.  All strings of a block share its core, so only blocks
+whose core occurs twice are compared string by string.  Counts are summed before
+they are shuffled, so a passage that very many documents share makes no large
+group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +27,9 @@ from sensorlake.llm.rows import map_batches, per_text, settled
 LENGTH = 200
 ANCHOR = 50
 STRETCH = 1 << 20
+#: Strings in a block, and the bytes on either side of its core that some of them have.
+BLOCK = 16
+EDGE = BLOCK - 1
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: A random number for each byte value.
@@ -74,6 +81,22 @@ def runs(data: bytes, length: int, anchor: int) -> tuple[np.ndarray, ...]:
     return starts, ends, low[starts], hashes.between(starts, ends + length)
 
 
+def blocks(data: bytes, first: int, last: int, length: int, anchor: int) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """The blocks of a run: place of the block, its first and last string that the run has, hash of the core, and edges.
+
+    The string that starts `t` bytes into a block is its core with the `EDGE`
+    bytes of the edges from `t` on.
+    """
+    hashes = StringHashes(data[first : last + length])
+    places = np.arange(length - anchor + 1)
+    at = first + int(np.argmin(hashes.between(places, places + anchor)))
+    begins = np.arange(at + (first - at) // BLOCK * BLOCK, last + 1, BLOCK)
+    cores = hashes.between(begins + EDGE - first, begins + length - first).view(np.int64)
+    for begin, core in zip(begins.tolist(), cores.tolist()):
+        left, right = data[max(begin, 0) : begin + EDGE], data[begin + length : begin + length + EDGE]
+        yield begin, max(first - begin, 0), min(last - begin, EDGE), core, left.rjust(EDGE, b"\0") + right.ljust(EDGE, b"\0")
+
+
 def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """Where strings of `length` bytes occur that occur elsewhere, too.
 
@@ -93,21 +116,23 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
     kinds = found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"), F.first("mixed").alias("mixed"))
     copied = found.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("doc_id", "first", "last")
 
-    # One run of each kind is compared string by string with those that share its anchor.
-    asked = kinds.where("mixed").select("one.*").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("asked"))
+    # One run of each kind is compared with those that share its anchor.
+    asked = kinds.where("mixed").select("one.*").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("asked"))
 
-    def strings(rows):
+    def cut(rows):
         for doc_id, text, wanted in rows:
             data = (text or "").encode("utf-8", "surrogatepass")
             for run in wanted:
-                first, last = run["first"], run["last"]
-                starts = np.arange(last - first + 1)
-                for i, value in enumerate(StringHashes(data[first : last + length]).between(starts, starts + length).view(np.int64).tolist()):
-                    yield doc_id, first + i, value
-
-    single = settled(map_batches(docs.select("doc_id", "text").join(asked, "doc_id"), "doc_id long, first long, string long", strings, size=65536))
-    twice = single.groupBy("string").count().where("count > 1").select("string")
-    return copied.unionByName(single.join(twice, "string").select("doc_id", "first", F.col("first").alias("last")))
+                if run["last"] + length <= len(data):
+                    yield from ((doc_id, *block) for block in blocks(data, run["first"], run["last"], length, anchor))
+
+    kind = "doc_id long, begin long, low int, high int, core long, edges binary"
+    parts = settled(map_batches(docs.select("doc_id", "text").join(asked, "doc_id"), kind, cut, size=16384))
+    cores = parts.groupBy("core").count().where("count > 1").select("core")
+    strings = parts.join(cores, "core").withColumn("t", F.explode(F.sequence("low", "high")))
+    strings = strings.select("doc_id", (F.col("begin") + F.col("t")).alias("first"), F.xxhash64("core", "t", F.expr(f"substring(edges, t + 1, {EDGE})")).alias("string"))
+    twice = strings.groupBy("string").count().where("count > 1").select("string")
+    return copied.unionByName(strings.join(twice, "string").select("doc_id", "first", F.col("first").alias("last")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from sensorlake.workdir import checkpoint_root
+from sensorlake.workdir import fresh_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +71,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def settled(frame: DataFrame) -> DataFrame:
-    """The frame computed and saved in the session's shared checkpoint folder."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    """The frame computed once and written as a table in the session's shared checkpoint folder."""
+    path = fresh_path(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
