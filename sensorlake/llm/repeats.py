@@ -111,9 +111,11 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
                 yield from zip([doc_id] * len(firsts), *(c.tolist() for c in columns))
 
     found = map_batches(docs.select("doc_id", "text"), "doc_id long, first long, last long, anchor long, whole long", find, size=65536)
+    # Counts are written before they are joined, so that Spark can split a join at anchors that very many runs have.
     shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
-    found = settled(found.join(shared.selectExpr("anchor", "low <> high AS mixed"), "anchor"))
+    found = settled(found.join(settled(shared.selectExpr("anchor", "low <> high AS mixed")), "anchor"))
     kinds = found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"), F.first("mixed").alias("mixed"))
+    kinds = settled(kinds.where("n > 1 OR mixed"))
     copied = found.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("doc_id", "first", "last")
 
     # One run of each kind is compared with those that share its anchor.
@@ -128,10 +130,10 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
 
     kind = "doc_id long, begin long, low int, high int, core long, edges binary"
     parts = settled(map_batches(docs.select("doc_id", "text").join(asked, "doc_id"), kind, cut, size=16384))
-    cores = parts.groupBy("core").count().where("count > 1").select("core")
+    cores = settled(parts.groupBy("core").count().where("count > 1").select("core"))
     strings = parts.join(cores, "core").withColumn("t", F.explode(F.sequence("low", "high")))
     strings = strings.select("doc_id", (F.col("begin") + F.col("t")).alias("first"), F.xxhash64("core", "t", F.expr(f"substring(edges, t + 1, {EDGE})")).alias("string"))
-    twice = strings.groupBy("string").count().where("count > 1").select("string")
+    twice = settled(strings.groupBy("string").count().where("count > 1").select("string"))
     return copied.unionByName(strings.join(twice, "string").select("doc_id", "first", F.col("first").alias("last")))
 
 
