@@ -190,7 +190,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     filled = sketches.where("n_shingles > 0")
     sets = filled.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys"))
     keyed = sets.select("node", F.explode("keys").alias("key"))
-    groups = keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1")
+    # Written before it is joined, so that Spark can split the join at keys that very many sets have.
+    groups = settled(keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1"))
     members = settled(keyed.join(groups, "key"))
 
     stars = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
@@ -201,7 +202,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     number = F.col("key").bitwiseAND(2 * BANDS - 1)
     spare = F.array(*(F.lit(band(n, percent)[3]) for n in range(BANDS)))[(number % BANDS).cast("int")]
     placed = members.where("nodes > 2").join(components, "node", "left").select("key", "node", "pivot", F.coalesce("component", "node").alias("component"))
-    mixed = placed.select("key", "component").distinct().groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1")
+    mixed = settled(placed.select("key", "component").distinct().groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1"))
     rank = F.row_number().over(Window.partitionBy("node", number).orderBy(F.desc("parts"), "key"))
     open_groups = placed.join(mixed, "key").withColumn("rank", rank).where(F.col("rank") > spare).where("node <> pivot").select("key", "node", "component")
     other = open_groups.select("key", F.col("node").alias("b"), F.col("component").alias("component_b"))
