@@ -454,10 +454,8 @@ def feature_refresh_upsert(spark, data_dir):
     """Feature table of the readings, stored by sensor bucket, then refreshed
     with the valid rows of the landed CSV lines; returns the stored table."""
     path = fresh_path(spark, "features-bucketed")
-    readings = read_readings(spark, data_dir)
-    _refresh.write_bucketed_features(_feature_table(cleaning.clean_readings(readings)), path, buckets=16)
-    new_rows = _csv.parse_lines(_landing(spark, data_dir))
-    _refresh.refresh_features(readings, new_rows, path, buckets=16)
+    _refresh.create_feature_store(read_readings(spark, data_dir), path, buckets=16)
+    _refresh.refresh_features(_csv.parse_lines(_landing(spark, data_dir)), path)
     return _refresh.read_features(spark, path)
 
 

@@ -1,12 +1,13 @@
-"""Merge newly ingested readings into a stored feature table.
+"""A stored feature table that new readings are merged into.
 
-The stored table is partitioned by a hash bucket of the sensor id.  New
-readings mark their buckets as affected; only the readings of affected
-buckets are re-read and their features rebuilt (window, monthly and
-lifetime columns need each sensor's whole history), and only those bucket
-partitions are overwritten, dynamically.  The merge is keyed by
-(sensor, day) and idempotent: re-running it rewrites the same partitions
-with the same rows.
+The store is a folder with two tables, both partitioned by a hash bucket of the
+sensor id: all cleaned readings ever merged, and their features.  New readings
+are first added to the stored readings.  Then the features of their buckets are
+rebuilt from the stored readings alone (window, monthly and lifetime columns
+need each sensor's whole history), and only those partitions are overwritten.
+
+A delivery is known by its content: merging the same rows again replaces them,
+so a refresh that failed half-way can be repeated.
 """
 
 from __future__ import annotations
@@ -26,47 +27,41 @@ def bucket_of(sensor_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(sensor_id), F.lit(buckets)).cast("int")
 
 
-def write_bucketed_features(features: DataFrame, path: str, buckets: int) -> None:
-    """Store a feature table partitioned by sensor bucket (full overwrite)."""
-    (
-        features.withColumn(BUCKET, bucket_of(F.col("sensor_id"), buckets))
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def create_feature_store(readings: DataFrame, path: str, buckets: int, spec: FeatureSpec = DEFAULT_SPEC) -> None:
+    """Start a store at `path` with raw readings; it keeps its number of buckets."""
+    spark = readings.sparkSession
+    spark.createDataFrame([(buckets,)], "buckets int").write.parquet(f"{path}/settings")
+    refresh_features(readings, path, spec)
 
 
-def refresh_features(
-    readings: DataFrame,
-    new_readings: DataFrame,
-    path: str,
-    buckets: int,
-    spec: FeatureSpec = DEFAULT_SPEC,
-) -> list[int]:
-    """Rebuild the features of every bucket that `new_readings` touch, from
-    all readings of those buckets (old and new), and overwrite just those
-    partitions at `path`.  Returns the affected buckets (at most `buckets`
-    small integers)."""
-    new_clean = clean_readings(new_readings.select(*RAW_FIELDS))
-    affected = sorted(
-        r[0] for r in new_clean.select(bucket_of(F.col("sensor_id"), buckets)).distinct().collect()
-    )
-    if not affected:
+def refresh_features(new_readings: DataFrame, path: str, spec: FeatureSpec = DEFAULT_SPEC) -> list[int]:
+    """Merge raw readings into the store at `path`.
+
+    Returns the buckets whose features were rebuilt, none if no row is valid.
+    """
+    spark = new_readings.sparkSession
+    buckets = spark.read.parquet(f"{path}/settings").first()["buckets"]
+    clean = clean_readings(new_readings.select(*RAW_FIELDS))
+    clean = clean.withColumn(BUCKET, bucket_of(F.col("sensor_id"), buckets))
+    content = F.sum(F.xxhash64(*clean.columns).cast("decimal(38,0)"))
+    found = clean.groupBy(BUCKET).agg(F.count("*").alias("n"), content.alias("content")).orderBy(BUCKET).collect()
+    if not found:
         return []
-    all_clean = clean_readings(readings.select(*RAW_FIELDS).unionByName(new_readings.select(*RAW_FIELDS)))
-    touched = all_clean.where(bucket_of(F.col("sensor_id"), buckets).isin(affected))
-    rebuilt = feature_table(touched, spec).withColumn(BUCKET, bucket_of(F.col("sensor_id"), buckets))
+    affected = [r[BUCKET] for r in found]
+    delivery = f"d{sum(r['n'] for r in found)}_{sum(int(r['content']) for r in found) % (1 << 64):016x}"
+    clean.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{path}/readings/delivery={delivery}")
+    stored = spark.read.parquet(f"{path}/readings").where(F.col(BUCKET).isin(affected)).drop("delivery", BUCKET)
+    rebuilt = feature_table(stored, spec).withColumn(BUCKET, bucket_of(F.col("sensor_id"), buckets))
     (
-        rebuilt.repartition(BUCKET)
+        rebuilt.repartition(BUCKET, "sensor_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
-        .parquet(path)
+        .parquet(f"{path}/features")
     )
     return affected
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """The stored feature table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(f"{path}/features").drop(BUCKET)

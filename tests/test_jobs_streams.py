@@ -90,20 +90,29 @@ def test_rollup_restart_equals_batch(spark, tmp_dir):
     assert_same_rows(rows_of_spark(rollup.read_rollup(spark, target)), rows_of_spark(want), got.columns)
 
 
-def test_refresh_equals_full_rebuild(spark, tmp_dir):
+def test_refreshes_in_a_row_equal_a_full_rebuild(spark, tmp_dir):
     d = table_dir("sf0.001")
     readings = read_readings(spark, d)
     new_rows = parse_lines(read_table(spark, d, "landing_lines"))
-    path = os.path.join(tmp_dir, "ft")
-    refresh.write_bucketed_features(feature_table(clean_readings(readings)), path, buckets=8)
-    affected = refresh.refresh_features(readings, new_rows, path, buckets=8)
+    odd_rows = F.pmod(F.xxhash64(*new_rows.columns[:6]), F.lit(2)) == 1
+    first, second = new_rows.where(odd_rows), new_rows.where(~odd_rows)
+    path = os.path.join(tmp_dir, "store")
+    refresh.create_feature_store(readings, path, buckets=8)
+    affected = refresh.refresh_features(first, path)
     assert 0 < len(affected) <= 8
-    got = refresh.read_features(spark, path)
+    refresh.refresh_features(second, path)
     both = readings.select(*new_rows.columns[:6]).unionByName(new_rows.select(*new_rows.columns[:6]))
     want = feature_table(clean_readings(both))
-    assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want), want.columns, rel=1e-9, abs_tol=1e-9)
-    again = refresh.refresh_features(readings, new_rows, path, buckets=8)
-    assert again == affected and refresh.read_features(spark, path).count() == want.count()
+    expected = rows_of_spark(want)
+
+    def assert_rebuilt():
+        got = refresh.read_features(spark, path)
+        assert_same_rows(rows_of_spark(got.select(*want.columns)), expected, want.columns, rel=1e-9, abs_tol=1e-9)
+
+    assert_rebuilt()
+    assert refresh.refresh_features(first, path) == affected
+    assert_rebuilt()
+    assert refresh.refresh_features(first.limit(0), path) == []
 
 
 def test_forecast_beats_no_skill_on_held_out_days(spark):
