@@ -22,6 +22,9 @@ size of the sets' symmetric difference, which the similarity limit bounds.
   after that are compared with each other, and each document may leave out the
   few segments that it shares with the most components, as similar sets agree
   in more than these.
+* Every set also has a bit sketch of fixed length: each shingle flips one bit.
+  Sets differ in at least as many shingles as their sketches in bits, so pairs
+  whose sketches are too far apart go before any text is read.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 #: A key's lowest bits hold its band, and whether the sketch is of the whole set.
 BANDS = 64
 FILTER_BITS = 1 << 23
+#: 64-bit words in a set's bit sketch.
+WORDS = 8
 #: Common shingles are those that this many of about so many documents have.
 COMMON, SAMPLE = 10, 4_000
 
@@ -125,6 +130,18 @@ def keys_of(used: np.ndarray, sketch: np.ndarray, kind: int) -> np.ndarray:
     return (keys & ~np.uint64(2 * BANDS - 1) | np.uint64(kind)).view(np.int64)
 
 
+def bit_sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each of WORDS * 64 parts of the hashes' range: whether the set has an odd number of hashes there."""
+    flips = np.bincount((hashes % np.uint64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def bits_near(percent: int) -> Column:
+    """Whether the bit sketches of a pair's sets, in columns of a and b, leave it possible that the sets are similar."""
+    differing = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(WORDS)), F.lit(0))
+    return differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+
+
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Shingles that many documents have, from a sample of bounded size; any set gives right results."""
     share = min(1.0, SAMPLE / max(docs.count(), 1))
@@ -184,17 +201,22 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
         for doc_id, text in rows:
             hashes = shingle_hashes(text, size)
             same = np.bitwise_xor.reduce(hashes), (hashes * (hashes >> np.uint64(7))).sum(dtype=np.uint64)
-            yield doc_id, len(hashes), np.array(same, np.uint64).tobytes(), segment_keys(hashes, common.value, percent)
+            yield doc_id, len(hashes), np.array(same, np.uint64).tobytes(), bit_sketch(hashes), segment_keys(hashes, common.value, percent)
 
-    sketches = settled(map_batches(docs, "doc_id long, n_shingles long, same binary, keys array<long>", sketch, size=1024))
+    sketches = settled(map_batches(docs, "doc_id long, n_shingles long, same binary, bits array<long>, keys array<long>", sketch, size=1024))
     filled = sketches.where("n_shingles > 0")
     sets = filled.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys"))
     keyed = sets.select("node", F.explode("keys").alias("key"))
+    first, second = (
+        filled.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"), *(F.col("bits")[i].alias(f"{side}{i}") for i in range(WORDS)))
+        for side in "ab"
+    )
     # Written before it is joined, so that Spark can split the join at keys that very many sets have.
     groups = settled(keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1"))
     members = settled(keyed.join(groups, "key"))
 
     stars = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    stars = settled(stars.join(first, "a").join(second, "b").where(bits_near(percent)).select("a", "b"))
     links = settled(verified(stars, docs, size, percent))
     components = connected_components(links)
 
@@ -204,10 +226,12 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     placed = members.where("nodes > 2").join(components, "node", "left").select("key", "node", "pivot", F.coalesce("component", "node").alias("component"))
     mixed = settled(placed.select("key", "component").distinct().groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1"))
     rank = F.row_number().over(Window.partitionBy("node", number).orderBy(F.desc("parts"), "key"))
-    open_groups = placed.join(mixed, "key").withColumn("rank", rank).where(F.col("rank") > spare).where("node <> pivot").select("key", "node", "component")
-    other = open_groups.select("key", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    pairs = open_groups.withColumnRenamed("node", "a").join(other, "key").where("a < b AND component <> component_b").select("a", "b").distinct()
-    more = settled(verified(pairs, docs, size, percent))
+    ranked = placed.join(mixed, "key").withColumn("rank", rank).where(F.col("rank") > spare).where("node <> pivot")
+    open_groups = settled(ranked.select("key", "node", "component"))
+    one = open_groups.toDF("key", "a", "component").join(first, "a")
+    other = open_groups.toDF("key", "b", "component_b").join(second, "b")
+    pairs = one.join(other, "key").where("a < b AND component <> component_b").where(bits_near(percent)).select("a", "b").distinct()
+    more = settled(verified(settled(pairs), docs, size, percent))
     components = connected_components(components.toDF("a", "b").unionByName(more))
 
     nodes = sets.select("same", "n_shingles", "node").join(components, "node", "left")
