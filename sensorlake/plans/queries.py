@@ -474,5 +474,10 @@ def duplicate_delivery_report(spark, data_dir):
     return reports.duplicate_deliveries(read_readings(spark, data_dir))
 
 
+def late_arrival_report(spark, data_dir):
+    readings = cleaning.parse_dates(cleaning.normalize_strings(read_readings(spark, data_dir)))
+    return reports.late_arrivals(cleaning.drop_undated(readings))
+
+
 def fleet_health_report(spark, data_dir):
     return reports.fleet_health(_daily(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Reports on gaps, repeated deliveries and the health of the whole fleet."""
+"""Reports on gaps, repeated and late deliveries, and the health of the whole fleet."""
 
 from __future__ import annotations
 
@@ -45,6 +45,34 @@ def duplicate_deliveries(readings: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals(clean: DataFrame, on_time_days: int = 1) -> DataFrame:
+    """Per UTC arrival day: readings, those later than `on_time_days`, the sensor-days they touch, and how late they are.
+
+    The median and 95th percentile are delays that occur, not interpolated.
+    Readings without an arrival instant belong to no arrival day and are left out.
+    """
+    arrival = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    dated = clean.where("received_at IS NOT NULL").select("sensor_id", "ts_date", arrival.alias("arrival_date"))
+    sensor_days = dated.groupBy("arrival_date", "ts_date", "sensor_id").agg(F.count("*").alias("n"))
+    days = sensor_days.groupBy("arrival_date", "ts_date").agg(F.sum("n").alias("n"), F.count("*").alias("sensors"))
+    delay = F.datediff("arrival_date", "ts_date")
+    late = F.when(delay > on_time_days, F.col("n")).otherwise(0)
+    days = days.withColumns({"delay": delay, "late": late})
+    arrived = Window.partitionBy("arrival_date")
+    ranked = days.withColumns({"up_to": F.sum("late").over(arrived.orderBy("delay")), "all_late": F.sum("late").over(arrived)})
+    least_delay = lambda percent: F.min(F.when((F.col("late") > 0) & (100 * F.col("up_to") >= percent * F.col("all_late")), F.col("delay")))
+    of_late = lambda column: F.when(F.col("late") > 0, F.col(column))
+    return ranked.groupBy("arrival_date").agg(
+        F.sum("n").alias("readings"),
+        F.sum("late").alias("late_readings"),
+        F.coalesce(F.sum(of_late("sensors")), F.lit(0)).alias("late_sensor_days"),
+        F.min(of_late("ts_date")).alias("oldest_late_date"),
+        least_delay(50).alias("median_delay_days"),
+        least_delay(95).alias("p95_delay_days"),
+        F.max(of_late("delay")).alias("max_delay_days"),
+    )
+
+
 def fleet_health(daily: DataFrame) -> DataFrame:
     """Sensors, sensor-days and bad days by location and month, with subtotals for each and the total."""
     levels = F.element_at(F.array(*map(F.lit, ("location_month", "location", "month", "total"))), (F.grouping_id() + 1).cast("int"))

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from sensorlake.functions.dates import parse_day
-from sensorlake.plans.reports import duplicate_deliveries, fleet_health, sensor_gaps
+from sensorlake.plans.reports import duplicate_deliveries, fleet_health, late_arrivals, sensor_gaps
 from sensorlake.streaming.landing import landing_lines_stream
 
 
@@ -28,6 +28,13 @@ def test_repeats_and_redeliveries_are_counted_by_file(spark):
     assert sorted(tuple(r) for r in duplicate_deliveries(readings).collect()) == [("A", 3, 1, 1), ("B", 1, 0, 1), ("C", 1, 0, 0)]
 
 
+def test_late_arrivals_are_counted_by_arrival_day(spark):
+    at = lambda n: dt.datetime(2024, 3, n, 12)
+    rows = [("a", day(9), at(10)), ("a", day(7), at(10)), ("a", day(7), at(10)), (None, day(7), at(10)), ("b", day(1), at(10)), ("a", day(12), at(11)), ("a", day(1), None)]
+    found = late_arrivals(spark.createDataFrame(rows, "sensor_id string, ts_date date, received_at timestamp")).orderBy("arrival_date").collect()
+    assert [tuple(r) for r in found] == [(day(10), 5, 4, 3, day(1), 3, 9, 9), (day(11), 1, 0, 0, None, None, None, None)]
+
+
 def test_fleet_health_has_every_level(spark):
     rows = [("a", "X", day(1), 1), ("a", None, day(1), 0), ("b", "X", day(1), 0), (None, "X", day(1), 0)]
     found = fleet_health(spark.createDataFrame(rows, "sensor_id string, location string, ts_month date, any_bad int")).collect()
