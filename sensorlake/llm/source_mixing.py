@@ -126,6 +126,11 @@ def with_levels(docs: DataFrame) -> DataFrame:
 
 
 def keep_mixed(docs: DataFrame, share: float, weights: Weights, seed: int = 0) -> DataFrame:
-    """The documents that mixing without repeats chooses, columns unchanged."""
-    chosen = mix(with_levels(docs), share, weights, seed=seed).select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi").select(docs.columns)
+    """The documents that mixing without repeats chooses, columns unchanged.
+
+    As in `mix`, rows with equal doc_id are chosen together within a leaf, and
+    NULL is a doc_id like any other.
+    """
+    chosen = mix(with_levels(docs), share, weights, seed=seed).select("doc_id", F.col("domain").alias("text form"), "lang", "source")
+    filled = docs.where(F.col("text").rlike(r"\S")).withColumn("text form", text_form(F.col("text")))
+    return join_same(filled, chosen, ["doc_id", "text form", "lang", "source"], "left_semi").select(docs.columns)
