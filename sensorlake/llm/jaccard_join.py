@@ -46,6 +46,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 #: A key's lowest bits hold its band, and whether the sketch is of the whole set.
 BANDS = 64
 FILTER_BITS = 1 << 23
+#: Sets with fewer shingles can have each of them as a key.
+SMALL = 27
 #: 64-bit words in a set's bit sketch.
 WORDS = 8
 #: Common shingles are those that this many of about so many documents have.
@@ -72,6 +74,11 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def differing(largest: int, percent: int) -> int:
+    """The most shingles in which similar sets up to this size can differ."""
+    return 2 * largest * (100 - percent) // (100 + percent)
+
+
 @lru_cache(maxsize=None)
 def band(number: int, percent: int) -> tuple[int, int, int, int]:
     """Least size, size above the largest, segments, and how many a document may leave out for each of two reasons."""
@@ -79,11 +86,11 @@ def band(number: int, percent: int) -> tuple[int, int, int, int]:
     for _ in range(number):
         least = math.ceil(least * 1.5)
     above = math.ceil(least * 1.5)
-    differing = 2 * (above - 1) * (100 - percent) // (100 + percent)
-    spare = min(8, 2 + differing // 20)
-    surely = differing + 1 + 2 * spare
+    most = differing(above - 1, percent)
+    spare = min(8, 2 + most // 20)
+    surely = most + 1 + 2 * spare
     segments = 85  # equal segments to expect: fewer than 2 * 8 + 1 are then as good as impossible
-    while segments < surely and segments * math.exp(-differing / segments) < 85:
+    while segments < surely and segments * math.exp(-most / segments) < 85:
         segments += 1 + segments // 64
     return least, above, min(segments, surely), spare
 
@@ -93,7 +100,10 @@ def segment_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.nda
 
     Of two similar sets, at least one segment's key that isn't left out is the
     same: either one of them has few empty segments without the common shingles,
-    or both use the sketches of their whole sets, too.
+    or both use the sketches of their whole sets, too.  Sets so small that one
+    differing shingle is too much get no keys, as only equal ones are similar.
+    Other small sets whose sketches have many empty segments also meet under their
+    own shingles: empty segments would be the same for sets that share nothing.
     """
     if not len(hashes):
         return np.zeros(0, np.int64)
@@ -104,17 +114,23 @@ def segment_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     rare = hashes[~np.isin(hashes, common)]
     found = []
     for number in bands:
-        _, _, segments, spare = band(number, percent)
+        least, above, segments, spare = band(number, percent)
+        if differing(above - 1, percent) == 0:
+            continue
         used, sketch = sketched(rare, segments)
         found.append(keys_of(used, sketch, number))
         if segments - len(used) > spare:
             used, sketch = sketched(hashes, segments)
-            if segments - len(used) > spare:
+            many_empty = segments - len(used) > spare
+            if many_empty and above <= SMALL and least * percent > 100 * spare:
+                # Similar sets share more shingles than may be left out.
+                found.append(keys_of(np.full(len(hashes), segments, np.uint64), hashes, number + BANDS))
+            elif many_empty:
                 full = np.zeros(segments, np.uint64)
                 full[used] = sketch
                 used, sketch = np.arange(segments, dtype=np.uint64), full
             found.append(keys_of(used, sketch, number + BANDS))
-    return np.concatenate(found)
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
 def sketched(hashes: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
