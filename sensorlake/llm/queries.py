@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.exact_top import highest_products
+from sensorlake.llm.integer_clusters import cluster_vectors
 from sensorlake.llm.jaccard_join import similar_groups
 from sensorlake.llm.language_id import fit_language_model, predict_language
 from sensorlake.llm.neighbours import nearest
@@ -68,6 +70,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster around one of 40 centroids."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"))
+
+
+def highest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors with the highest inner products with every twentieth vector."""
+    return highest_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     cut = remove_repeats(table(spark, data_dir, "documents"))
