@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -18,6 +22,47 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+#: What Python workers remember, and the stage that they serve.
+_remembered: list[Any] = []
+_stage: int | None = None
+
+
+def remembered_in_stage(make: Callable[..., Any]) -> Callable[..., Any]:
+    """Calls `make` once for the same arguments, and lets go of what it returned when the worker serves another stage.
+
+    Spark keeps its Python workers.  Without this, they would hold the models and
+    word lists of all stages they ever served.
+    """
+    kept = lru_cache(maxsize=2)(make)
+    _remembered.append(kept)
+    return kept
+
+
+def enter_stage() -> None:
+    """Forget what was remembered for an earlier stage, and give the memory back to the system."""
+    global _stage
+    context = TaskContext.get()
+    stage = context.stageId() if context else None
+    if stage != _stage:
+        _stage = stage
+        for kept in _remembered:
+            kept.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+
+#: Rows that are Python objects at once.  Arrow batches hold far more, and some texts are very long.
+SLICE = 64
+
+
+def slices(columns: Sequence[pa.Array]) -> Iterator[list[list[Any]]]:
+    """A batch's columns as Python lists, a few rows at a time."""
+    for start in range(0, len(columns[0]), SLICE):
+        yield [column.slice(start, SLICE).to_pylist() for column in columns]
+
+
 def per_text(kind: str, make: Callable[[], Callable[..., tuple]]) -> Callable[..., Column]:
     """A column function that runs Python code on each row's arguments.
 
@@ -28,10 +73,13 @@ def per_text(kind: str, make: Callable[[], Callable[..., tuple]]) -> Callable[..
     fields = pa_fields(kind)
 
     def run(*columns: pa.Array) -> pa.Array:
+        enter_stage()
         row = make()
-        results = list(map(row, *(c.to_pylist() for c in columns)))
-        values = zip(*results) if results else [[] for _ in fields]
-        return pa.StructArray.from_arrays([pa.array(v, f.type) for v, f in zip(values, fields)], fields=fields)
+        found = []
+        for values in slices(columns):
+            results = zip(*map(row, *values))
+            found.append(pa.StructArray.from_arrays([pa.array(v, f.type) for v, f in zip(results, fields)], fields=fields))
+        return pa.concat_arrays(found) if found else pa.array([], pa.struct(fields))
 
     return F.arrow_udf(run, kind)
 
@@ -48,12 +96,13 @@ def map_batches(
     fields = pa_fields(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enter_stage()
         out: list[tuple[Any, ...]] = []
 
         def packed() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*out), fields)], schema=pa.schema(fields))
 
-        stream = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        stream = (row for b in batches for values in slices(b.columns) for row in zip(*values))
         for row in rows(stream):
             out.append(row)
             if len(out) >= size:

@@ -22,7 +22,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column
 
-from sensorlake.llm.rows import per_text
+from sensorlake.llm.rows import per_text, remembered_in_stage
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How the texts of this vocabulary are split before byte pairs are merged.
@@ -56,7 +56,7 @@ REMEMBERED = 40
 Span = tuple[int, int, str]
 
 
-@lru_cache(maxsize=2)
+@remembered_in_stage
 def tokenizer(ranks_path: str):
     import tiktoken
 
@@ -107,7 +107,7 @@ def random_spans(text: str, stretches: Callable[[str], list[tuple[int, int]]]) -
     return [(m.start() + start, m.start() + end, RANDOM) for m in CANDIDATE.finditer(text) for start, end in runs.get(m[0], ())]
 
 
-@lru_cache(maxsize=2)
+@remembered_in_stage
 def stretch_finder(ranks_path: str) -> Callable[[str], list[tuple[int, int]]]:
     encoding = tokenizer(ranks_path)
     find = lambda run: random_stretches(run, lambda part: len(encoding.encode_ordinary(part)))

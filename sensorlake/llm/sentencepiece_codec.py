@@ -21,12 +21,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.rows import per_text
+from sensorlake.llm.rows import per_text, remembered_in_stage
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -140,6 +139,7 @@ class PieceCodec:
                 yield from pieces[committed > 0 :]
                 committed = len(pieces[-1])
                 window = window[met - committed :]
+                self.last.clear()  # prefixes of this window, which don't come again
         yield from self.path(window)[committed > 0 :]
 
     def _word_ids(self, word: str) -> list[int]:
@@ -172,7 +172,7 @@ class PieceCodec:
         return text[1:]
 
 
-@lru_cache(maxsize=2)
+@remembered_in_stage
 def codec(model_path: str) -> PieceCodec:
     return PieceCodec(model_path)
 
