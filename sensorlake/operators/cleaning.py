@@ -80,12 +80,12 @@ def bad_flag(df: DataFrame) -> DataFrame:
     return df.select("*", (F.col("status") == F.lit(BAD)).cast("int").alias("is_bad"))
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
+def clean_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All cleaning steps as one projection and one filter.
 
     Output columns: sensor_id, location, parameter, value, status, ts_date,
     year, month, day, ts_month, is_bad.  Only the six raw fields are read, so
-    the scan prunes every other column.
+    the scan prunes every other column but those to `keep`, which come last.
     """
     ts_date = parse_day(F.col("reading_date"))
     status = canonical_status_expr(F.col("status"))
@@ -96,6 +96,7 @@ def clean_readings(raw: DataFrame) -> DataFrame:
         F.col("value").cast("double").alias("value"),
         status.alias("status"),
         ts_date.alias("ts_date"),
+        *keep,
     ).where(F.col("ts_date").isNotNull())
     d = F.col("ts_date")
     return dated.select(
@@ -110,4 +111,5 @@ def clean_readings(raw: DataFrame) -> DataFrame:
         F.dayofmonth(d).alias("day"),
         F.trunc(d, "month").alias("ts_month"),
         (F.col("status") == F.lit(BAD)).cast("int").alias("is_bad"),
+        *keep,
     )

@@ -303,8 +303,80 @@ FROM readings"""
 
 BAD_FLAG_SQL = f"""SELECT *, CASE WHEN status = 'BAD' THEN 1 ELSE 0 END AS is_bad FROM ({CANONICAL_STATUS_SQL}) c"""
 
+_DATED = CLEAN_CTE.replace("is_bad\n", "is_bad, received_at\n", 1).replace("AS ts_date\n    FROM", "AS ts_date, received_at\n    FROM", 1)
+
+MONTHLY_RESTATEMENT_SQL = f"""
+WITH {_DATED},
+marked AS (SELECT *, received_at >= CAST(ts_month + INTERVAL 1 MONTH + INTERVAL 1 DAY AS TIMESTAMP) AS late FROM clean)
+SELECT sensor_id, parameter, ts_month, count(*) FILTER (WHERE late) AS late_readings,
+       count(*) FILTER (WHERE NOT late) AS closed_count, avg(value) FILTER (WHERE NOT late) AS closed_avg,
+       avg(is_bad) FILTER (WHERE NOT late) AS closed_pct_bad,
+       count(*) AS final_count, avg(value) AS final_avg, avg(is_bad) AS final_pct_bad
+FROM marked GROUP BY ALL HAVING count(*) FILTER (WHERE late) > 0"""
+
+SENSOR_RELIABILITY_SQL = f"""
+WITH {CLEAN_CTE}, {DAILY_CTE},
+known AS (SELECT sensor_id, ts_date, any_bad,
+                 (SELECT min(n.ts_date) FROM daily n WHERE n.sensor_id = d.sensor_id AND n.ts_date > d.ts_date AND n.any_bad = 0) AS next_good
+          FROM daily d WHERE sensor_id IS NOT NULL),
+failure AS (SELECT sensor_id, min(ts_date) AS starts, next_good AS ends FROM known WHERE any_bad = 1 GROUP BY sensor_id, next_good),
+spaced AS (SELECT *, lag(ends) OVER (PARTITION BY sensor_id ORDER BY starts) AS last_end FROM failure),
+summed AS (SELECT sensor_id, count(*) AS failures, avg(ends - starts) AS mean_failure_days, avg(starts - last_end) AS mean_days_between,
+                  max(starts) FILTER (WHERE ends IS NULL) AS open_since FROM spaced GROUP BY sensor_id)
+SELECT s.sensor_id, coalesce(failures, 0) AS failures, bad_days, mean_failure_days, mean_days_between, open_since
+FROM (SELECT sensor_id, CAST(sum(any_bad) AS BIGINT) AS bad_days FROM known GROUP BY sensor_id) s LEFT JOIN summed USING (sensor_id)"""
+
+PARAMETER_RANGE_REVIEW_SQL = f"""
+WITH {CLEAN_CTE},
+measured AS (SELECT parameter, value FROM clean WHERE isfinite(value))
+SELECT s.parameter, (SELECT count(*) FROM clean c WHERE c.parameter = s.parameter) AS readings, count(value) AS measured,
+       count(*) FILTER (WHERE value < valid_min OR value > valid_max) AS rejected,
+       quantile_disc(value, 0.001) AS p0_1, quantile_disc(value, 0.01) AS p1, quantile_disc(value, 0.5) AS p50,
+       quantile_disc(value, 0.99) AS p99, quantile_disc(value, 0.999) AS p99_9
+FROM parameter_specs s LEFT JOIN measured m ON m.parameter = s.parameter GROUP BY s.parameter"""
+
+_CARRIED = ", ".join(
+    f'last_value("{m.lower()}" IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY ts_date) AS "{m.lower()}"' for m in DEFAULT_METRICS
+)
+CALENDAR_SERIES_SQL = f"""
+WITH {CLEAN_CTE}, {DAILY_CTE},
+span AS (SELECT sensor_id, min(ts_date) AS lo, max(ts_date) AS hi FROM daily WHERE sensor_id IS NOT NULL GROUP BY sensor_id),
+calendar AS (SELECT sensor_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS ts_date FROM span),
+joined AS (SELECT c.sensor_id, c.ts_date, d.ts_date AS seen, {_METRICS} FROM calendar c LEFT JOIN daily d USING (sensor_id, ts_date))
+SELECT sensor_id, ts_date, CAST(seen IS NOT NULL AS INTEGER) AS has_readings,
+       CAST(ts_date - max(seen) OVER (PARTITION BY sensor_id ORDER BY ts_date) AS INTEGER) AS days_since_reading, {_CARRIED}
+FROM joined"""
+
+READING_ANOMALY_SQL = f"""
+WITH {CLEAN_CTE}, {DAILY_CTE},
+placed AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY ts_date) AS place FROM daily),
+long AS (SELECT sensor_id, ts_date, place, metric, value
+         FROM (UNPIVOT placed ON {_METRICS} INTO NAME metric VALUE value) WHERE isfinite(value)),
+judged AS (SELECT a.sensor_id, a.ts_date, a.metric, a.value, avg(b.value) AS baseline_mean, stddev_samp(b.value) AS baseline_std
+           FROM long a JOIN long b ON a.sensor_id IS NOT DISTINCT FROM b.sensor_id AND a.metric = b.metric AND b.place BETWEEN a.place - 30 AND a.place - 1
+           GROUP BY ALL HAVING count(*) >= 10 AND min(b.value) < max(b.value))
+SELECT *, (value - baseline_mean) / baseline_std AS score FROM judged WHERE abs(value - baseline_mean) > 3 * baseline_std"""
+
+SENSOR_DRIFT_SQL = f"""
+WITH {CLEAN_CTE}, {DAILY_CTE},
+long AS (SELECT sensor_id, ts_date, ts_month, location, metric, value
+         FROM (UNPIVOT daily ON {_METRICS} INTO NAME metric VALUE value)
+         WHERE isfinite(value) AND sensor_id IS NOT NULL AND location IS NOT NULL),
+compared AS (SELECT a.sensor_id, a.ts_month, a.metric, a.ts_date, a.value - median(b.value) AS deviation
+             FROM long a JOIN long b USING (ts_date, location, metric) WHERE a.sensor_id <> b.sensor_id
+             GROUP BY a.sensor_id, a.ts_month, a.metric, a.ts_date, a.value HAVING count(*) >= 2)
+SELECT sensor_id, ts_month, metric, count(*) AS compared_days, avg(deviation) AS mean_deviation,
+       count(*) FILTER (WHERE deviation > 1e-9) AS days_above
+FROM compared GROUP BY ALL"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
+    "monthly_restatement_report": MONTHLY_RESTATEMENT_SQL,
+    "sensor_reliability_report": SENSOR_RELIABILITY_SQL,
+    "parameter_range_review": PARAMETER_RANGE_REVIEW_SQL,
+    "calendar_series": CALENDAR_SERIES_SQL,
+    "reading_anomaly_report": READING_ANOMALY_SQL,
+    "sensor_drift_report": SENSOR_DRIFT_SQL,
     "clean_readings": CLEAN_READINGS_SQL,
     "daily_wide": DAILY_WIDE_SQL,
     "previous_value": PREVIOUS_VALUE_SQL,

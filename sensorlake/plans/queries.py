@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import cleaning, daily, explore, quality, rollups, serving, windows
+from sensorlake.operators import cleaning, daily, explore, quality, rollups, series, serving, windows
 from sensorlake.operators.features import attach_monthly as _attach_monthly
 from sensorlake.operators.features import attach_profile as _attach_profile
 from sensorlake.operators.features import feature_layout as _feature_layout
@@ -481,3 +481,27 @@ def late_arrival_report(spark, data_dir):
 
 def fleet_health_report(spark, data_dir):
     return reports.fleet_health(_daily(spark, data_dir))
+
+
+def monthly_restatement_report(spark, data_dir):
+    return reports.monthly_restatements(cleaning.clean_readings(read_readings(spark, data_dir), keep=("received_at",)))
+
+
+def sensor_reliability_report(spark, data_dir):
+    return reports.sensor_reliability(_daily(spark, data_dir))
+
+
+def parameter_range_review(spark, data_dir):
+    return reports.parameter_ranges(_clean(spark, data_dir), read_table(spark, data_dir, "parameter_specs"))
+
+
+def calendar_series(spark, data_dir):
+    return series.calendar_series(_daily(spark, data_dir))
+
+
+def reading_anomaly_report(spark, data_dir):
+    return series.anomalies(_daily(spark, data_dir))
+
+
+def sensor_drift_report(spark, data_dir):
+    return series.location_drift(_daily(spark, data_dir))

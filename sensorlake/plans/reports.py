@@ -1,4 +1,4 @@
-"""Reports on gaps, repeated and late deliveries, and the health of the whole fleet."""
+"""Reports on gaps, failures, repeated and late deliveries, value ranges, and the health of the whole fleet."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sensorlake.operators.series import is_finite
+from sensorlake.workdir import checkpoint_root
+
 
 def sensor_gaps(clean: DataFrame) -> DataFrame:
     """Each longest stretch of days without readings between a sensor's first and last day."""
@@ -86,3 +89,80 @@ def fleet_health(daily: DataFrame) -> DataFrame:
         )
         .select("level", "location", "ts_month", "sensors", "sensor_days", "bad_days", (100 * F.col("bad_days") / F.col("sensor_days")).alias("pct_bad_days"))
     )
+
+
+def monthly_restatements(clean: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Monthly statistics as known when the month was closed and as known now, where late readings came in between.
+
+    `clean` also holds received_at.  A month closes `grace_days` after its last
+    day ends, in UTC; readings received from then on are late.  Those without an
+    arrival instant count as in time.  Both states come from one aggregation.
+    """
+    closing = F.unix_date(F.date_add(F.add_months("ts_month", 1), grace_days)).cast("long") * 86_400_000_000
+    late = F.coalesce(F.unix_micros("received_at") >= closing, F.lit(False))
+    in_time = lambda column: F.when(~F.col("late"), F.col(column))
+    months = clean.withColumn("late", late).groupBy("sensor_id", "parameter", "ts_month")
+    return months.agg(
+        F.count_if("late").alias("late_readings"),
+        F.count_if(~F.col("late")).alias("closed_count"),
+        F.avg(in_time("value")).alias("closed_avg"),
+        F.avg(in_time("is_bad")).alias("closed_pct_bad"),
+        F.count("*").alias("final_count"),
+        F.avg("value").alias("final_avg"),
+        F.avg("is_bad").alias("final_pct_bad"),
+    ).where("late_readings > 0")
+
+
+def sensor_reliability(daily: DataFrame) -> DataFrame:
+    """Per known sensor: failures, bad days, how long failures last and how long it runs well between them.
+
+    A failure is a longest unbroken run of bad daily rows, and ends on the day of
+    the next good row.  Only the rows where a sensor turns bad or good are
+    compared; each such stretch lasts until the next one starts.
+    """
+    days = Window.partitionBy("sensor_id").orderBy("ts_date")
+    rows = daily.where("sensor_id IS NOT NULL").select("sensor_id", "ts_date", "any_bad")
+    rows = rows.withColumns({"before": F.lag("any_bad").over(days), "bad_days": F.sum("any_bad").over(Window.partitionBy("sensor_id"))})
+    turns = rows.where("before IS NULL OR before <> any_bad").withColumn("until", F.lead("ts_date").over(days))
+    bad, lasts = F.col("any_bad") == 1, F.datediff("until", "ts_date")
+    return turns.groupBy("sensor_id").agg(
+        F.count_if(bad).alias("failures"),
+        F.max("bad_days").alias("bad_days"),
+        F.avg(F.when(bad, lasts)).alias("mean_failure_days"),
+        F.avg(F.when(~bad & F.col("before").isNotNull(), lasts)).alias("mean_days_between"),
+        F.max(F.when(bad & F.col("until").isNull(), F.col("ts_date"))).alias("open_since"),
+    )
+
+
+#: Column name and share, in thousandths, of the percentiles of a range review.
+PERCENTILES = {"p0_1": 1, "p1": 10, "p50": 500, "p99": 990, "p99_9": 999}
+
+
+def parameter_ranges(clean: DataFrame, specs: DataFrame) -> DataFrame:
+    """Per listed parameter: readings, finite values, those outside the validity bounds, and exact percentiles.
+
+    Equal values are counted first.  The distinct ones are then sorted over all
+    tasks, so a parameter with very many values is spread; each task adds the
+    number of values in the parts before its own.
+    """
+    checkpoint_root(clean.sparkSession)
+    counts = clean.groupBy("parameter", "value").agg(F.count("*").alias("n"))
+    counts = counts.orderBy("parameter", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    readings = counts.groupBy("parameter").agg(F.sum("n").alias("readings"))
+
+    measured = counts.where(is_finite(F.col("value")))
+    parts = measured.groupBy("parameter", "part").agg(F.sum("n").alias("in_part"))
+    whole = Window.partitionBy("parameter")
+    earlier = F.sum("in_part").over(whole.orderBy("part")) - F.col("in_part")
+    parts = parts.select("parameter", "part", earlier.alias("earlier"), F.sum("in_part").over(whole).alias("measured"))
+    up_to = F.sum("n").over(Window.partitionBy("parameter", "part").orderBy("value")) + F.col("earlier")
+    ranked = measured.join(parts, ["parameter", "part"]).withColumn("up_to", up_to)
+    outside = F.coalesce(F.col("value") < F.col("valid_min"), F.lit(False)) | F.coalesce(F.col("value") > F.col("valid_max"), F.lit(False))
+    reaches = lambda share: F.min(F.when(1000 * F.col("up_to") >= share * F.col("measured"), F.col("value")))
+    values = ranked.join(specs.select("parameter", "valid_min", "valid_max"), "parameter").groupBy("parameter").agg(
+        F.sum("n").alias("measured"),
+        F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("rejected"),
+        *(reaches(share).alias(name) for name, share in PERCENTILES.items()),
+    )
+    known = specs.select("parameter").join(readings, "parameter", "left").join(values, "parameter", "left")
+    return known.na.fill(0, ["readings", "measured", "rejected"])
