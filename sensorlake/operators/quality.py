@@ -132,6 +132,18 @@ def key_row_measures() -> dict[str, Column]:
     }
 
 
+def row_rules(bounds: dict | None = None) -> dict[str, Column]:
+    """Integrity rules of a single feature row: whether it adds to the check count of that name."""
+    b = bounds or DEFAULT_BOUNDS
+    return {
+        "null_sensor_id": F.col("sensor_id").isNull(),
+        "null_location": F.col("location").isNull(),
+        "long_sensor_ids": F.char_length("sensor_id") > MAX_SENSOR_ID_CHARS,
+        "long_locations": F.char_length("location") > MAX_LOCATION_CHARS,
+        **{f"invalid_{m}": _outside(m, *b.get(m, (None, None))) for m in RANGE_METRICS},
+    }
+
+
 def _one_row(df: DataFrame, measures: dict[str, Column], status: Column, status_name: str) -> DataFrame:
     agg = df.agg(*[c.cast("bigint").alias(n) for n, c in measures.items()])
     return agg.select(*measures.keys(), status.alias(status_name))

@@ -11,6 +11,7 @@ import argparse
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators import quality
 from sensorlake.operators.cleaning import clean_readings
@@ -18,7 +19,7 @@ from sensorlake.operators.features import feature_table
 from sensorlake.operators.synthetic import synthetic_readings
 from sensorlake.sources.csv import parse_lines, read_lines, read_readings_csv, write_readings_csv
 from sensorlake.sources.parquet import read_parquet, write_parquet
-from sensorlake.sources.serving_store import CatalogTable, JdbcOptions, publish, read_published, table_replace
+from sensorlake.sources.serving_store import CatalogTable, JdbcOptions, publish, publish_features
 from sensorlake.spec import DEFAULT_SPEC, FeatureSpec
 
 log = logging.getLogger("sensorlake.jobs")
@@ -81,15 +82,13 @@ def load_serving_table_job(
     bounds: dict | None = None,
     fail_on_error: bool = True,
 ) -> DataFrame:
-    """Recreate the serving table with the feature table's declared schema,
+    """Recreate the serving table with its declared schema, whatever types the dataset has,
     copy every row into it, then run the completeness, critical-null and
     range checks on the published table.  The data stays published when a
     check fails; the job then raises DataQualityError (fail_on_error)."""
     features = read_parquet(spark, parquet_path)
     rows_read = features.count()
-    table_replace(spark, target, features.schema)
-    publish(features, target, "overwrite")
-    published = read_published(spark, target)
+    published = publish_features(features, target)
     rows_written = published.count()
     log.info("serving table load: %d rows read, %d rows written", rows_read, rows_written)
     results = quality.run_checks(published, names=LOAD_CHECKS, bounds=bounds)
@@ -98,6 +97,30 @@ def load_serving_table_job(
     return quality.results_frame(spark, results)
 
 
+def audited_publish_job(features: DataFrame, target, quarantine_path: str, bounds: dict | None = None) -> DataFrame:
+    """Publish the feature rows that break no integrity rule; write the others to a quarantine.
+
+    All rows are judged before any is published.  The checks then run on the
+    passing rows.  If one still fails on rows it could judge, the earlier serving
+    table stays and DataQualityError is raised.  Rules bear the names of the
+    counts of the checks that they belong to.  `features` should be a written
+    dataset, as it is read several times.
+
+    Returns the quarantine: sensor_id, ts_date and rule, one row per broken rule.
+    """
+    spark = features.sparkSession
+    rules = F.array_compact(F.array(*(F.when(broken, F.lit(name)) for name, broken in quality.row_rules(bounds).items())))
+    judged = features.withColumn("broken_rules", rules)
+    held_back = judged.where(F.size("broken_rules") > 0).select("sensor_id", "ts_date", F.explode("broken_rules").alias("rule"))
+    write_parquet(held_back, quarantine_path)
+    passing = judged.where(F.size("broken_rules") == 0).drop("broken_rules")
+    results = quality.run_checks(passing, bounds=bounds)
+    nothing_to_judge = lambda measures: any(measures.get(n) == 0 for n in ("total_rows", "total_rows_with_values"))
+    quality.raise_on_failure([r for r in results if not nothing_to_judge(r[2])])
+    publish_features(passing, target)
+    return read_parquet(spark, quarantine_path)
+
+
 def end_to_end(
     spark: SparkSession,
     readings_path: str,

@@ -198,7 +198,10 @@ def sensor_history(spark, data_dir):
 
 
 def sensor_catalog(spark, data_dir):
-    return serving.sensor_catalog(_features(spark, data_dir))
+    """The list of sensors as published beside the serving table."""
+    target = _serving_target(spark)
+    _store.publish_features(_features(spark, data_dir), target)
+    return _store.read_sensor_list(spark, target)
 
 
 def modal_location(spark, data_dir):
@@ -371,35 +374,40 @@ def _serving_target(spark):
 
 
 def table_replace(spark, data_dir):
-    """The serving table dropped and recreated, empty, with the feature
-    table's declared schema; returns the (empty) table."""
+    """The serving table of the features dropped and recreated, empty, with
+    its declared columns; returns the (empty) table."""
     target = _serving_target(spark)
-    _store.table_replace(spark, target, _features(spark, data_dir).schema)
+    _store.publish_features(_features(spark, data_dir), target)
+    _store.table_replace(spark, target, _store.serving_schema())
     return _store.read_published(spark, target)
 
 
 def jdbc_sink(spark, data_dir):
     """The feature table published to the serving table (over JDBC when
     spark.sensorlake.jdbc.* is complete, else to a catalog table), read back."""
-    target = _serving_target(spark)
-    ft = _features(spark, data_dir)
-    if isinstance(target, _store.CatalogTable):
-        _store.table_replace(spark, target, ft.schema)
-    _store.publish(ft, target, "overwrite")
-    return _store.read_published(spark, target)
+    return _store.publish_features(_features(spark, data_dir), _serving_target(spark))
 
 
 def jdbc_scan(spark, data_dir):
     """The published serving table read with a bound predicate on the most
     requested sensor id."""
     target = _serving_target(spark)
-    ft = _features(spark, data_dir)
-    if isinstance(target, _store.CatalogTable):
-        _store.table_replace(spark, target, ft.schema)
-        _store.publish(ft, target, "overwrite")
+    _store.publish_features(_features(spark, data_dir), target)
     return _store.read_published(spark, target, _most_requested(spark, data_dir, "data"))
 
 
+def serving_load_reconciliation(spark, data_dir):
+    """The serving table compared with the feature dataset it was loaded from, column by column."""
+    features, target = process_readings_job(spark, data_dir), _serving_target(spark)
+    return _store.compare_published(features, _store.publish_features(features, target))
+
+
+def audited_publish_job(spark, data_dir):
+    """Feature rows held back from publishing, with the rules they break."""
+    features = process_readings_job(spark, data_dir)
+    return _jobs.audited_publish_job(features, _serving_target(spark), fresh_path(spark, "quarantine"), _bounds(spark, data_dir))
+
+
 def csv_export(spark, data_dir):
     """The first logged dashboard view (smallest view_id) that shows rows,
     exported as one headed CSV of the sixteen report columns, read back in
