@@ -17,7 +17,7 @@ from sensorlake.operators import quality
 from sensorlake.operators.cleaning import clean_readings
 from sensorlake.operators.features import feature_table
 from sensorlake.operators.synthetic import synthetic_readings
-from sensorlake.sources.csv import parse_lines, read_lines, read_readings_csv, write_readings_csv
+from sensorlake.sources.csv import FIELDS, parse_records, read_readings_csv, read_records, write_readings_csv
 from sensorlake.sources.parquet import read_parquet, write_parquet
 from sensorlake.sources.serving_store import CatalogTable, JdbcOptions, publish, publish_features
 from sensorlake.spec import DEFAULT_SPEC, FeatureSpec
@@ -39,12 +39,12 @@ def jdbc_options_from_conf(spark: SparkSession) -> JdbcOptions:
 
 
 def read_raw_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw readings from Parquet, or from headed CSV files validated line by
-    line (malformed lines dropped, the same rows whatever is read later)."""
+    """Raw readings from Parquet, or from headed CSV files validated record by
+    record (malformed ones dropped, the same rows whatever is read later)."""
     if fmt == "parquet":
         return read_parquet(spark, path)
     if fmt == "csv":
-        return parse_lines(read_lines(spark, path))
+        return parse_records(read_records(spark, path))
     raise ValueError(f"unknown format {fmt!r}")
 
 
@@ -75,6 +75,20 @@ def process_readings_job(
     return read_parquet(spark, output_path)
 
 
+def archive_rebuild_job(spark: SparkSession, archive_root: str, store_path: str) -> DataFrame:
+    """Rebuild the reading store at `store_path` from archived CSV files, each reading once.
+
+    Rows that are equal in all six raw fields are one reading, whichever files
+    hold them: text is compared exactly, NULL equals NULL and NaN equals NaN.
+    source_file is the smallest path among the reading's files and deliveries the
+    number of its rows.  Nothing is cleaned.  Replaces the earlier store.
+    """
+    delivered = parse_records(read_records(spark, archive_root))
+    readings = delivered.groupBy(*FIELDS).agg(F.min("file_name").alias("source_file"), F.count("*").alias("deliveries"))
+    write_parquet(readings, store_path)
+    return read_parquet(spark, store_path)
+
+
 def load_serving_table_job(
     spark: SparkSession,
     parquet_path: str,
@@ -159,6 +173,9 @@ def main(argv=None) -> int:
     pr.add_argument("output")
     pr.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     pr.add_argument("--partition-by", default="", help="comma-separated columns, e.g. ts_month")
+    ar = sub.add_parser("rebuild", help="archived raw CSV files -> reading store Parquet, each reading once")
+    ar.add_argument("input")
+    ar.add_argument("output")
     ld = sub.add_parser("load", help="feature table Parquet -> serving table, then checks")
     ld.add_argument("input")
     ld.add_argument("--table", default="sensor_features")
@@ -177,6 +194,8 @@ def main(argv=None) -> int:
             parts = tuple(c for c in a.partition_by.split(",") if c)
             written = process_readings_job(spark, a.input, a.output, a.format, partition_by=parts)
             print(written.count(), "feature rows written")
+        elif a.job == "rebuild":
+            print(archive_rebuild_job(spark, a.input, a.output).count(), "readings stored")
         elif a.job == "load":
             jdbc = jdbc_options_from_conf(spark)
             target = jdbc if jdbc.complete else CatalogTable(a.table, a.table_path or f"{a.input.rstrip('/')}_serving")
