@@ -307,7 +307,7 @@ _DATED = CLEAN_CTE.replace("is_bad\n", "is_bad, received_at\n", 1).replace("AS t
 
 MONTHLY_RESTATEMENT_SQL = f"""
 WITH {_DATED},
-marked AS (SELECT *, received_at >= CAST(ts_month + INTERVAL 1 MONTH + INTERVAL 1 DAY AS TIMESTAMP) AS late FROM clean)
+marked AS (SELECT *, received_at AT TIME ZONE 'UTC' >= CAST(ts_month + INTERVAL 1 MONTH + INTERVAL 1 DAY AS TIMESTAMP) AS late FROM clean)
 SELECT sensor_id, parameter, ts_month, count(*) FILTER (WHERE late) AS late_readings,
        count(*) FILTER (WHERE NOT late) AS closed_count, avg(value) FILTER (WHERE NOT late) AS closed_avg,
        avg(is_bad) FILTER (WHERE NOT late) AS closed_pct_bad,

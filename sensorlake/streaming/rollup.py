@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators.cleaning import clean_readings
 from sensorlake.operators.daily import is_metric
 from sensorlake.spec import DEFAULT_SPEC, FeatureSpec
-from sensorlake.streaming.landing import ANY_AGE
+from sensorlake.streaming.landing import ANY_AGE, nothing_written_yet
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -49,7 +49,9 @@ def daily_rollup(clean: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFram
     )
 
 
-def _write_updates(target: str):
+def write_batches(target: str):
+    """Writes each micro-batch under its number, in place of what an earlier try left."""
+
     def write(updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
@@ -75,7 +77,7 @@ def start_daily_rollup(
     rolled = daily_rollup(clean_readings(stream), spec)
     w = (
         rolled.writeStream.outputMode("update")
-        .foreachBatch(_write_updates(target))
+        .foreachBatch(write_batches(target))
         .option("checkpointLocation", checkpoint)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
@@ -101,14 +103,18 @@ def _sources(spark: SparkSession, target: str, upto: int | None = None) -> DataF
     """Latest snapshot (as one batch) plus the batch folders after it."""
     try:
         updates = spark.read.parquet(target)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if nothing_written_yet(error):
+            return None
+        raise
     if upto is not None:
         updates = updates.where(F.col("batch") <= upto)
     try:
         snaps = spark.read.parquet(_snapshots(target))
-    except AnalysisException:
-        return updates
+    except AnalysisException as error:
+        if nothing_written_yet(error):
+            return updates
+        raise
     if upto is not None:
         snaps = snaps.where(F.col("upto") <= upto)
     last = snaps.agg(F.max("upto")).first()[0]
@@ -132,8 +138,10 @@ def compact_rollup(spark: SparkSession, target: str, spec: FeatureSpec = DEFAULT
     newer batches.  Returns the batch the snapshot covers."""
     try:
         upto = spark.read.parquet(target).agg(F.max("batch")).first()[0]
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if nothing_written_yet(error):
+            return None
+        raise
     if upto is None:
         return None
     snapshot = _latest(_sources(spark, target, upto), spec)
