@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.explore import REPORT_COLUMNS, TEXT_SORT_COLUMNS, report_view_cols, search_text, text_match
 from sensorlake.operators.serving import served_columns
+from sensorlake.plans.sensor_join import asked_for, join_shares, shares_of
 from sensorlake.spec import DEFAULT_SPEC, FeatureSpec
 
 FILTER_STATE = ("sensor_id", "f_location", "f_bad", "f_term")
@@ -47,13 +48,17 @@ def state_rows(
     search: bool = True,
 ) -> DataFrame:
     """Served rows of each state's sensor (exact id) that pass its filters
-    (and search).  Output: the state columns plus the served columns.
+    (and search).  Output: the state columns, the served columns and share,
+    a part of the join's key that each state has one of.
 
-    Each served row's search text is rendered once, before the join, so a
-    sensor with many distinct view states is not re-rendered per state."""
+    Search text is rendered once for each row of a viewed sensor, before the
+    join, so a sensor with many distinct view states is not re-rendered per
+    state."""
     cols = served_columns(spec)
-    served = features.select(*cols, *([search_text(cols).alias("_text")] if search else []))
-    joined = states.join(served, "sensor_id")
+    shares = shares_of(states)
+    served = asked_for(features.select(*cols), shares)
+    served = served.select("*", search_text(cols).alias("_text")) if search else served
+    joined = join_shares(states, shares, served)
     cond = _filters_pass()
     if search:
         cond = cond & (F.col("f_term").isNull() | text_match(F.col("_text"), F.col("f_term"), TEXT_FIELDS))
@@ -77,12 +82,14 @@ def state_counts(features: DataFrame, states: DataFrame, spec: FeatureSpec = DEF
     States without a search term only need the number of rows per
     (sensor, location, any_bad) group, so they are paired with one row per
     group carrying the group's size; states with a term are paired with
-    every row of their sensor.  One join on (sensor, kind) does both, so the
-    feature rows are produced once."""
+    every row of their sensor.  One join does both, so the feature rows are
+    produced once."""
     cols = served_columns(spec)
+    shares = shares_of(states)
     group = Window.partitionBy("sensor_id", "location", "any_bad")
-    rows = features.select(
+    rows = asked_for(features.select(*cols), shares).select(
         "sensor_id",
+        "shares",
         "location",
         "any_bad",
         search_text(cols).alias("_text"),
@@ -91,8 +98,8 @@ def state_counts(features: DataFrame, states: DataFrame, spec: FeatureSpec = DEF
     )
     kinds = F.when(F.col("_group_first"), F.array(F.lit("row"), F.lit("group"))).otherwise(F.array(F.lit("row")))
     right = rows.select("*", F.explode(kinds).alias("_kind"))
-    left = states.withColumn("_kind", F.when(F.col("f_term").isNull(), F.lit("group")).otherwise(F.lit("row")))
-    j = left.join(right, ["sensor_id", "_kind"])
+    wanted = F.when(F.col("f_term").isNull(), F.lit("group")).otherwise(F.lit("row"))
+    j = join_shares(states, shares, right).where(F.col("_kind") == wanted)
     cond = _filters_pass() & (F.col("f_term").isNull() | text_match(F.col("_text"), F.col("f_term"), TEXT_FIELDS))
     n = F.when(F.col("_kind") == "group", F.col("_group_rows")).otherwise(F.lit(1))
     return j.where(cond).groupBy(*FILTER_STATE).agg(F.sum(n).alias("n"))
@@ -153,7 +160,7 @@ def dynamic_sort_keys() -> list[Column]:
 def ranked_state_rows(features: DataFrame, states: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Matched rows of each sort state numbered 1.. in its order (row_pos)."""
     rows = state_rows(features, states, spec)
-    w = Window.partitionBy(*SORT_STATE).orderBy(*dynamic_sort_keys())
+    w = Window.partitionBy(*SORT_STATE, "share").orderBy(*dynamic_sort_keys())
     return rows.select("*", F.row_number().over(w).cast("bigint").alias("row_pos"))
 
 
@@ -189,29 +196,19 @@ def view_page_rows(features: DataFrame, views: DataFrame, spec: FeatureSpec = DE
     return shown.select("view_id", "row_pos", "sensor_id", "ts_date", *report_view_cols())
 
 
-def view_pages(features: DataFrame, views: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per valid view, the keys of the rows on its page with record_count
-    and page_count (pagination over the sorted view)."""
-    size = spec.page_size
-    v = normalize_views(views).where("valid")
-    ranked = ranked_state_rows(features, v.select(*SORT_STATE).distinct(), spec)
-    state = Window.partitionBy(*SORT_STATE)
-    counted = ranked.select(
-        *SORT_STATE,
-        "ts_date",
-        "row_pos",
-        F.count(F.lit(1)).over(state).cast("bigint").alias("record_count"),
-        F.ceil(F.col("row_pos") / F.lit(size)).cast("bigint").alias("page"),
-    ).withColumn("page_count", F.ceil(F.col("record_count") / F.lit(size)).cast("bigint"))
-    j = v.alias("v").join(counted.alias("c"), _same_alias(SORT_STATE) & (F.col("v.page") == F.col("c.page")))
-    return j.select(
-        "v.view_id",
-        F.col("c.sensor_id").alias("sensor_id"),
-        "c.ts_date",
-        "c.row_pos",
-        "c.record_count",
-        "c.page_count",
-    )
+def first_view_with(features: DataFrame, views: DataFrame, column: str, spec: FeatureSpec = DEFAULT_SPEC):
+    """The view with the smallest view_id whose count `column` (see view_counts) is above zero, or None.
+
+    Views are tried in blocks of growing size, so that only the sensors of the
+    first few views are read if one of those will do."""
+    total, block = views.count(), 100
+    while True:
+        first = views.orderBy("view_id").limit(block)
+        shown = view_counts(features, first, spec).where(F.col(column) > 0).select("view_id")
+        found = normalize_views(first).join(shown, "view_id").orderBy("view_id").first()
+        if found or block >= total:
+            return found
+        block *= 10
 
 
 def view_filtered_rows(

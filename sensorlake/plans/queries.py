@@ -257,13 +257,6 @@ def sort_rows(spark, data_dir):
     return dashboard.view_sorted_rows(_features(spark, data_dir), _views(spark, data_dir))
 
 
-def _first_view_with(spark, data_dir, ft, column: str):
-    """The smallest-id logged view whose count `column` is above zero."""
-    views = _views(spark, data_dir)
-    shown = dashboard.view_counts(ft, views).where(F.col(column) > 0).select("view_id")
-    return dashboard.normalize_views(views).join(shown, "view_id").orderBy("view_id").first()
-
-
 def _view_rows(ft, v):
     rows = serving.sensor_lookup(ft, v["sensor_id"])
     rows = explore.column_filter(rows, v["f_location"], v["f_bad"])
@@ -274,8 +267,8 @@ def _view_rows(ft, v):
 def paginate(spark, data_dir):
     """The requested page of the first logged view (smallest view_id) whose
     page shows rows: sensor_id, ts_date, row_pos, record_count, page_count."""
-    ft = _features(spark, data_dir)
-    v = _first_view_with(spark, data_dir, ft, "rows_on_page")
+    ft = process_readings_job(spark, data_dir)
+    v = dashboard.first_view_with(ft, _views(spark, data_dir), "rows_on_page")
     cols = ["sensor_id", "ts_date", "row_pos", "record_count", "page_count"]
     if v is None:
         return explore.paginate(explore.sort_rows(ft.limit(0)), 1).select(*cols)
@@ -412,8 +405,8 @@ def csv_export(spark, data_dir):
     """The first logged dashboard view (smallest view_id) that shows rows,
     exported as one headed CSV of the sixteen report columns, read back in
     order."""
-    ft = _features(spark, data_dir)
-    v = _first_view_with(spark, data_dir, ft, "record_count")
+    ft = process_readings_job(spark, data_dir)
+    v = dashboard.first_view_with(ft, _views(spark, data_dir), "record_count")
     cols = list(explore.REPORT_COLUMNS)
     path = fresh_path(spark, "export")
     if v is None:
