@@ -253,13 +253,26 @@ CHECKS = (
 )
 
 
+#: Measures that count distinct values of a column; all others are sums over rows.
+DISTINCT = {"unique_sensors": "sensor_id", "unique_locations": "location"}
+
+
+def _row_level(features: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Measures of all checks as one row.  Rows are first counted by sensor and
+    location, so the distinct counts see only those pairs, not every row."""
+    groups = features.groupBy(*[c for c in DISTINCT.values() if c in features.columns])
+    sums = {n: c for n, c in measures.items() if n.split("__")[1] not in DISTINCT}
+    counted = groups.agg(F.count("*").alias("_rows"), *[c.alias(n) for n, c in sums.items()])
+    return counted.agg(*[F.sum(n).alias(n) if n in sums else F.count_distinct(DISTINCT[n.split("__")[1]]).alias(n) for n in measures])
+
+
 def _evaluate(features: DataFrame, checks, bounds) -> dict[str, dict[str, int]]:
-    """Evaluate the row-level checks in one aggregation and the key contract
-    in one two-level aggregation; returns measures per check name."""
+    """Evaluate the row-level checks in one two-level aggregation and the key
+    contract in another; returns measures per check name."""
     out: dict[str, dict[str, int]] = {}
     flat = [(c, n, col) for c in checks if c.measures is not None for n, col in c.measures(bounds).items()]
     if flat:
-        row = features.agg(*[col.cast("bigint").alias(f"{c.name}__{n}") for c, n, col in flat]).first()
+        row = _row_level(features, {f"{c.name}__{n}": col for c, n, col in flat}).first()
         for c, n, _ in flat:
             out.setdefault(c.name, {})[n] = int(row[f"{c.name}__{n}"] or 0)
     if any(c.name == "key_contract" for c in checks):

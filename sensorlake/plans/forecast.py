@@ -30,6 +30,7 @@ def forecast_inputs(features: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tu
         "sensor_id",
         "ts_date",
         F.lead("any_bad").over(w).alias("label_raw"),
+        F.lead("ts_date").over(w).alias("label_date"),
         F.coalesce(F.col("any_bad"), F.lit(0)).cast("double").alias("today_bad"),
         F.coalesce(F.col("good_streak_days"), F.lit(0)).cast("double").alias("streak"),
         (F.col("bad_cum") / pos).alias("bad_share_so_far"),
@@ -61,7 +62,8 @@ def next_day_bad_forecast(
         cut = span["lo"] + (span["hi"] - span["lo"]) * train_share
     split = F.when(F.col("ts_date") < F.lit(cut), F.lit("train")).otherwise(F.lit("test")) if cut else F.lit("test")
     rows = rows.withColumn("split", split)
-    train = rows.where((F.col("split") == "train") & F.col("label").isNotNull())
+    # A label is known only on its own day, so those of days from the cut on don't train the model.
+    train = rows.where(F.col("label_date") < F.lit(cut)) if cut else rows.where("false")
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="raw_features"),
