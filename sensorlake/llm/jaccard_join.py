@@ -30,7 +30,8 @@ size of the sets' symmetric difference, which the similarity limit bounds.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,8 @@ FILTER_BITS = 1 << 23
 SMALL = 27
 #: 64-bit words in a set's bit sketch.
 WORDS = 8
+#: The sorted distinct 64-bit hashes that stand for a text's set.
+Hashes = Callable[[str | None], np.ndarray]
 #: Common shingles are those that this many of about so many documents have.
 COMMON, SAMPLE = 10, 4_000
 
@@ -158,25 +161,25 @@ def bits_near(percent: int) -> Column:
     return differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
 
 
-def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+def common_shingles(docs: DataFrame, hashes_of: Hashes) -> np.ndarray:
     """Shingles that many documents have, from a sample of bounded size; any set gives right results."""
     share = min(1.0, SAMPLE / max(docs.count(), 1))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("common")), F.lit(1_000_000)) < int(1_000_000 * share))
 
     def shingles(rows):
         for (text,) in rows:
-            yield from ((h,) for h in shingle_hashes(text, size).view(np.int64).tolist())
+            yield from ((h,) for h in hashes_of(text).view(np.int64).tolist())
 
     counted = map_batches(drawn.select("text"), "shingle long", shingles).groupBy("shingle").count().where(F.col("count") >= COMMON)
     return np.array([shingle for shingle, _ in counted.collect()], np.int64).view(np.uint64)
 
 
-def similar(first: Column, second: Column, size: int, percent: int) -> Column:
-    """Whether the shingle sets of two texts reach the limit, compared in full."""
+def similar(first: Column, second: Column, hashes_of: Hashes, percent: int) -> Column:
+    """Whether the sets of two texts reach the limit, compared in full."""
 
     def make():
         def compare(a, b):
-            a, b = shingle_hashes(a, size), shingle_hashes(b, size)
+            a, b = hashes_of(a), hashes_of(b)
             if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
                 return (False,)
             common = len(np.intersect1d(a, b, assume_unique=True))
@@ -187,7 +190,7 @@ def similar(first: Column, second: Column, size: int, percent: int) -> Column:
     return per_text("similar boolean", make)(first, second)["similar"]
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, hashes_of: Hashes, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar.
 
     Before texts are sent to the pairs, a bit map of fixed size rules out most
@@ -199,7 +202,7 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     wanted = docs.select("doc_id", "text").withColumn("word", (bit / 64).cast("int")).join(F.broadcast(words), "word")
     wanted = wanted.where(F.getbit("bits", (bit % 64).cast("int")) == 1)
     texts = [wanted.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
-    return pairs.join(texts[0], "a").join(texts[1], "b").where(similar(F.col("text_a"), F.col("text_b"), size, percent)).select("a", "b")
+    return pairs.join(texts[0], "a").join(texts[1], "b").where(similar(F.col("text_a"), F.col("text_b"), hashes_of, percent)).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -209,13 +212,18 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     lead to.  NULL and empty texts have no shingles and link with nothing.  Rows
     with a NULL doc_id are left out; other columns aren't read.
     """
+    return groups_of_sets(docs, partial(shingle_hashes, size=size), percent)
+
+
+def groups_of_sets(docs: DataFrame, hashes_of: Hashes, percent: int) -> DataFrame:
+    """The same for any kind of set that `hashes_of` makes of a text; n_shingles is its size."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
 
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, hashes_of))
 
     def sketch(rows):
         for doc_id, text in rows:
-            hashes = shingle_hashes(text, size)
+            hashes = hashes_of(text)
             same = np.bitwise_xor.reduce(hashes), (hashes * (hashes >> np.uint64(7))).sum(dtype=np.uint64)
             yield doc_id, len(hashes), np.array(same, np.uint64).tobytes(), bit_sketch(hashes), segment_keys(hashes, common.value, percent)
 
@@ -233,7 +241,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
 
     stars = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     stars = settled(stars.join(first, "a").join(second, "b").where(bits_near(percent)).select("a", "b"))
-    links = settled(verified(stars, docs, size, percent))
+    links = settled(verified(stars, docs, hashes_of, percent))
     components = connected_components(links)
 
     # What the pivots left open: documents that share a segment but not a component.
@@ -247,7 +255,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     one = open_groups.toDF("key", "a", "component").join(first, "a")
     other = open_groups.toDF("key", "b", "component_b").join(second, "b")
     pairs = one.join(other, "key").where("a < b AND component <> component_b").where(bits_near(percent)).select("a", "b").distinct()
-    more = settled(verified(settled(pairs), docs, size, percent))
+    more = settled(verified(settled(pairs), docs, hashes_of, percent))
     components = connected_components(components.toDF("a", "b").unionByName(more))
 
     nodes = sets.select("same", "n_shingles", "node").join(components, "node", "left")

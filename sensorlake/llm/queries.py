@@ -16,6 +16,7 @@ from sensorlake.llm.rows import held_out, table
 from sensorlake.llm.secret_scan import find_secrets
 from sensorlake.llm.sentencepiece_codec import tokenize_documents
 from sensorlake.llm.source_mixing import mix, with_levels
+from sensorlake.llm.spot_signatures import near_copies
 
 #: Share of all tokens that a mixture takes, and weights of its tree's nodes; others weigh 1.
 MIXTURE_SHARE = 0.8
@@ -60,6 +61,11 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(table(spark, data_dir, "documents"), size=4, percent=85)
 
 
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies by fingerprint, wherever they are in the table."""
+    return near_copies(table(spark, data_dir, "documents"))
+
+
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that a mixture by form, language and source takes, and how often."""
     return mix(with_levels(table(spark, data_dir, "documents")), MIXTURE_SHARE, MIXTURE_WEIGHTS, epochs=3)

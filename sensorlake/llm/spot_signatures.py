@@ -9,6 +9,10 @@ A fingerprint is a string of the set's size, then its signatures in ascending
 order.  Fingerprints are compared by the Jaccard similarity of their sets.
 Sizes alone bound it, so pairs that can't reach a wanted likeness are told
 apart by the front of the string, without reading the signatures.
+
+Near copies anywhere in a table are found by dealing the sets to partitions by
+size, as sets of very different sizes can't be alike, and comparing only those of
+a partition that agree in some part.
 """
 
 from __future__ import annotations
@@ -18,6 +22,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from sensorlake.llm.jaccard_join import groups_of_sets
 
 CHAIN = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -93,3 +100,21 @@ def compare_in_order(rows: Iterator[tuple[str, str, str]]) -> Iterator[tuple[str
     for text, other, following in rows:
         own, changed = recent(text), fingerprint(other)
         yield own, changed, likeness(own, changed), likeness(own, recent(following))
+
+
+def signature_hashes(text: str | None) -> np.ndarray:
+    """The signatures as sorted 64-bit hashes, different ones for different signatures."""
+    marks = (signatures(text or "").astype(np.uint64) + np.uint64(1)) * MIX
+    marks ^= marks >> np.uint64(32)
+    return np.sort(marks * MIX)
+
+
+def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Each document's group of texts with fingerprints that are at least `percent` alike.
+
+    Returns doc_id, n_signatures and group_id, the smallest doc_id that such
+    likenesses lead to, its own if there is none.  NULL and empty texts have no
+    signatures and are like nothing.  Rows with a NULL doc_id are left out; other
+    columns aren't read.
+    """
+    return groups_of_sets(docs, signature_hashes, percent).toDF("doc_id", "n_signatures", "group_id")
