@@ -259,7 +259,8 @@ def groups_of_sets(docs: DataFrame, hashes_of: Hashes, percent: int) -> DataFram
     components = connected_components(components.toDF("a", "b").unionByName(more))
 
     nodes = sets.select("same", "n_shingles", "node").join(components, "node", "left")
-    placed = nodes.select("same", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+    # Written first, so that Spark can split the join at a text that very many documents have.
+    placed = settled(nodes.select("same", "n_shingles", F.coalesce("component", "node").alias("component_id")))
     return (
         sketches.select("doc_id", "n_shingles", "same")
         .join(placed, ["same", "n_shingles"], "left")
