@@ -53,8 +53,10 @@ SMALL = 27
 WORDS = 8
 #: The sorted distinct 64-bit hashes that stand for a text's set.
 Hashes = Callable[[str | None], np.ndarray]
-#: Common shingles are those that this many of about so many documents have.
-COMMON, SAMPLE = 10, 4_000
+#: Common shingles are those that at least this many documents and about this share of them all have.
+COMMON, SHARE = 10, 1 / 400
+#: Shingles are counted in a table with two to this power places.
+PLACES = 22
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -114,7 +116,7 @@ def segment_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     while band(number, percent)[1] <= len(hashes):
         number += 1
     bands = [number] + [number + 1] * (len(hashes) * 100 // percent >= band(number + 1, percent)[0])
-    rare = hashes[~np.isin(hashes, common)]
+    rare = hashes[~marked(hashes, common)]
     found = []
     for number in bands:
         least, above, segments, spare = band(number, percent)
@@ -161,17 +163,39 @@ def bits_near(percent: int) -> Column:
     return differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
 
 
+def places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * MIX) >> np.uint64(64 - PLACES)
+
+
+def marked(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Whether each shingle's place has its bit set in the map of common ones."""
+    at = places(hashes)
+    return (common[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def common_shingles(docs: DataFrame, hashes_of: Hashes) -> np.ndarray:
-    """Shingles that many documents have, from a sample of bounded size; any set gives right results."""
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("common")), F.lit(1_000_000)) < int(1_000_000 * share))
+    """A bit map of fixed size of the shingles that many documents have; any map gives right results.
 
-    def shingles(rows):
-        for (text,) in rows:
-            yield from ((h,) for h in hashes_of(text).view(np.int64).tolist())
+    All documents count.  Every task counts in a table of fixed size and passes
+    on the places that half of SHARE of its documents have.  What it keeps back
+    is less than that half, so no shingle that reaches SHARE among all documents is missed.
+    """
 
-    counted = map_batches(drawn.select("text"), "shingle long", shingles).groupBy("shingle").count().where(F.col("count") >= COMMON)
-    return np.array([shingle for shingle, _ in counted.collect()], np.int64).view(np.uint64)
+    def count(rows):
+        counts, seen = np.zeros(1 << PLACES, np.int32), 0
+        for (text,) in rows:
+            counts[places(hashes_of(text))] += 1
+            seen += 1
+        found = np.flatnonzero(counts >= max(1, seen * SHARE / 2))
+        yield from zip(found.tolist(), counts[found].tolist())
+
+    least = max(COMMON, docs.count() * SHARE / 2)
+    counted = map_batches(docs.select("text"), "place int, n int", count).groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    words = counted.groupBy((F.col("place") / 64).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("bits"))
+    common = np.zeros(1 << PLACES - 6, np.int64)
+    for word, bits in words.collect():  # at most as many rows as the map has words
+        common[word] = bits
+    return common.view(np.uint64)
 
 
 def similar(first: Column, second: Column, hashes_of: Hashes, percent: int) -> Column:
