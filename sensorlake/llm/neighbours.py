@@ -27,7 +27,7 @@ BLOCK = 8_192
 
 
 def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
-    """The exact nearest neighbours of each sampled vector, by position."""
+    """The exact nearest neighbours of each sampled vector, by position, nearest first."""
     neighbours = min(neighbours, len(vectors) - 1)
     squares = (vectors**2).sum(axis=1)
     found = np.empty((len(vectors), neighbours), np.int64)
@@ -35,7 +35,10 @@ def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
         rows = slice(start, start + 512)
         distances = squares - 2 * vectors[rows] @ vectors.T
         distances[np.arange(len(distances)), np.arange(len(vectors))[rows]] = np.inf
-        found[rows] = np.argpartition(distances, neighbours - 1, axis=1)[:, :neighbours] if neighbours else found[rows]
+        if neighbours:
+            near = np.argpartition(distances, neighbours - 1, axis=1)[:, :neighbours]
+            order = np.argsort(np.take_along_axis(distances, near, axis=1), axis=1, kind="stable")
+            found[rows] = np.take_along_axis(near, order, axis=1)
     return found
 
 
@@ -105,8 +108,8 @@ def train_router(vectors: np.ndarray, targets: np.ndarray, hidden: int = 96, epo
     return Router(*weights)
 
 
-def fit_router(vectors: np.ndarray, parts: int, recall: float, neighbours: int = 12) -> tuple[Router, int] | None:
-    """A router, and how many partitions a query must visit to find the wanted share of its neighbours.
+def fit_router(vectors: np.ndarray, parts: int, recall: float, closest: int, neighbours: int = 12) -> tuple[Router, int] | None:
+    """A router, and how many partitions a query must visit to find the wanted share of its `closest` neighbours.
 
     The number is measured on a fifth of the vectors that the router doesn't
     learn from.  None if there are too few vectors to part.
@@ -122,7 +125,7 @@ def fit_router(vectors: np.ndarray, parts: int, recall: float, neighbours: int =
     router = train_router(vectors[~aside], targets[~aside] / 2)
     scores = router.scores(vectors)
     ranks = np.argsort(np.argsort(-scores[aside], axis=1), axis=1)
-    needed = np.take_along_axis(ranks, scores.argmax(axis=1)[graph[aside]], axis=1)
+    needed = np.take_along_axis(ranks, scores.argmax(axis=1)[graph[aside, :closest]], axis=1)
     return router, int(np.quantile(needed, recall)) + 1
 
 
@@ -133,7 +136,7 @@ def usable(vector: Column) -> Column:
 
 
 def nearest(
-    table: DataFrame, is_query: Column, k: int = 10, parts: int = 24, recall: float = 0.95, sample: int = SAMPLE
+    table: DataFrame, is_query: Column, k: int = 10, parts: int = 256, recall: float = 0.95, sample: int = SAMPLE
 ) -> DataFrame:
     """Each query's k nearest other vectors found, by Euclidean distance.
 
@@ -144,13 +147,18 @@ def nearest(
     different lengths are not compared.  The partitions are learned from about
     `sample` vectors, whatever the table's size; every vector is placed.  Each
     query visits as many partitions as the wanted recall takes on the sample:
-    few where vectors form clusters, most of them where they hardly do.
+    few where vectors form clusters, half of them or more where they hardly do.
+    The denser the table is beside its sample, the nearer are the neighbours that
+    count, and the fewer partitions hold them.  With fewer than four vectors for
+    each partition there is only one, so the search is exact.
     """
     rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("query")).where(usable(F.col("vector")))
     total, length = rows.agg(F.count("*"), F.mode(F.size("vector"))).first()
     place = F.pmod(F.xxhash64("vec_id", F.lit("fit")), F.lit(1_000_000))
     drawn = rows.where((F.size("vector") == (length or 0)) & (place < int(1_000_000 * min(1.0, sample / max(total, 1))))).select("vector").collect()
-    fitted = fit_router(np.array([v for (v,) in drawn]).reshape(len(drawn), length or 0), parts, recall)
+    # Of a query's k nearest vectors, the sample has about this many.
+    closest = max(1, round(k * len(drawn) / max(total, 1)))
+    fitted = fit_router(np.array([v for (v,) in drawn]).reshape(len(drawn), length or 0), parts, recall, closest)
     shared = table.sparkSession.sparkContext.broadcast(fitted)
 
     def make():
