@@ -57,6 +57,8 @@ Hashes = Callable[[str | None], np.ndarray]
 COMMON, SHARE = 10, 1 / 400
 #: Shingles are counted in a table with two to this power places.
 PLACES = 22
+#: Documents that a task counts at least.  With few, nearly every shingle would reach its share of them.
+COUNTED = 4_096
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -189,8 +191,10 @@ def common_shingles(docs: DataFrame, hashes_of: Hashes) -> np.ndarray:
         found = np.flatnonzero(counts >= max(1, seen * SHARE / 2))
         yield from zip(found.tolist(), counts[found].tolist())
 
-    least = max(COMMON, docs.count() * SHARE / 2)
-    counted = map_batches(docs.select("text"), "place int, n int", count).groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    total = docs.count()
+    least = max(COMMON, total * SHARE / 2)
+    texts = docs.select("text").coalesce(max(1, total // COUNTED))
+    counted = map_batches(texts, "place int, n int", count).groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     words = counted.groupBy((F.col("place") / 64).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("bits"))
     common = np.zeros(1 << PLACES - 6, np.int64)
     for word, bits in words.collect():  # at most as many rows as the map has words
