@@ -26,22 +26,23 @@ def sensor_gaps(clean: DataFrame) -> DataFrame:
 def duplicate_deliveries(readings: DataFrame) -> DataFrame:
     """Per source file: rows, exact repeats, and readings that another file delivered earlier.
 
-    Readings are the same if all six raw fields are equal.  Each reading keeps
-    its earliest file and instant, and the earliest instant of any other file.
+    Readings are the same if all six raw fields are equal.  A digest stands for
+    them, and the rows are shuffled once, by it.  Each reading's earliest file and
+    instant, and the earliest instant of any other file, are then found in place.
     """
-    fields = ["sensor_id", "reading_date", "location", "parameter", "value", "status"]
-    rows = readings.groupBy(*fields, "source_file", "received_at").agg(F.count("*").alias("n"))
-    files = rows.groupBy(*fields, "source_file").agg(F.min("received_at").alias("at"))
-    first_two = files.groupBy(*fields).agg(F.min(F.struct("at", "source_file")).alias("first"))
-    keys = [F.coalesce(F.col(f).cast("string"), F.lit("")) for f in fields] + [F.col(f).isNull() for f in fields]
-    reading = F.sha2(F.to_json(F.array(*(k.cast("string") for k in keys))), 256).alias("reading")
-    first = first_two.select(reading, "first")
+    value = F.when(F.col("value") == 0, F.lit(0.0)).otherwise(F.col("value"))  # -0.0 equals 0.0
+    fields = [value if f == "value" else F.col(f) for f in ("sensor_id", "reading_date", "location", "parameter", "value", "status")]
+    keys = [F.coalesce(f.cast("string"), F.lit("")) for f in fields] + [f.isNull().cast("string") for f in fields]
+    reading = F.substring(F.unhex(F.sha2(F.to_json(F.array(*keys)), 256)), 1, 16).alias("reading")
+    rows = readings.select(reading, "source_file", "received_at").repartition("reading")
+    rows = rows.groupBy("reading", "source_file", "received_at").agg(F.count("*").alias("n"))
+    everywhere = Window.partitionBy("reading")
+    rows = rows.withColumn("at", F.min("received_at").over(Window.partitionBy("reading", "source_file")))
+    rows = rows.withColumn("first", F.min(F.struct("at", "source_file")).over(everywhere))
+    rows = rows.withColumn("second", F.min(F.when(F.col("source_file") != F.col("first.source_file"), F.col("at"))).over(everywhere))
     # Another file was earlier than a row if the first file was, or, for the first file's own rows, the second.
-    others = files.select(reading, "source_file", "at").join(first, "reading").where(F.col("source_file") != F.col("first.source_file"))
-    second = others.groupBy("reading").agg(F.min("at").alias("second"))
-    marked = rows.select(reading, "source_file", "received_at", "n").join(first, "reading").join(second, "reading", "left")
     other = F.when(F.col("source_file") == F.col("first.source_file"), F.col("second")).otherwise(F.col("first.at"))
-    return marked.groupBy("source_file").agg(
+    return rows.groupBy("source_file").agg(
         F.sum("n").alias("readings"),
         F.sum(F.col("n") - 1).alias("exact_repeats"),
         F.count_if(F.coalesce(other < F.col("received_at"), F.lit(False))).alias("redeliveries"),

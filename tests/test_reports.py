@@ -28,6 +28,13 @@ def test_repeats_and_redeliveries_are_counted_by_file(spark):
     assert sorted(tuple(r) for r in duplicate_deliveries(readings).collect()) == [("A", 3, 1, 1), ("B", 1, 0, 1), ("C", 1, 0, 0)]
 
 
+def test_repeats_are_counted_with_one_shuffle_of_the_readings(spark, capsys):
+    readings = spark.createDataFrame([], "sensor_id string, reading_date string, location string, parameter string, value double, status string, source_file string, received_at timestamp")
+    duplicate_deliveries(readings.repartition(3)).explain("simple")
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(reading") == 1 and plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
 def test_late_arrivals_are_counted_by_arrival_day(spark):
     at = lambda n: dt.datetime(2024, 3, n, 12)
     rows = [("a", day(9), at(10)), ("a", day(7), at(10)), ("a", day(7), at(10)), (None, day(7), at(10)), ("b", day(1), at(10)), ("a", day(12), at(11)), ("a", day(1), None)]
