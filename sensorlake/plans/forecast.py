@@ -16,7 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.sources.parquet import read_parquet, write_parquet
 from sensorlake.spec import DEFAULT_SPEC, FeatureSpec
+from sensorlake.workdir import fresh_path
 
 
 def forecast_inputs(features: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[DataFrame, list[str]]:
@@ -55,6 +57,10 @@ def next_day_bad_forecast(
     prediction and split ('train' for days before the cut, else 'test').
     The cut is the day at `train_share` of the data's day range."""
     rows, inputs = forecast_inputs(features, spec)
+    # Written once: finding the cut, each pass of the fit and the scoring would otherwise build the features anew.
+    path = fresh_path(features.sparkSession, "forecast-inputs")
+    write_parquet(rows, path)
+    rows = read_parquet(features.sparkSession, path)
     span = rows.agg(F.min("ts_date").alias("lo"), F.max("ts_date").alias("hi")).first()
     if span["lo"] is None:
         cut = None

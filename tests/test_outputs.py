@@ -52,6 +52,14 @@ def test_distinct_counts_of_the_suite_equal_the_single_check(spark):
     assert (status, measures) == ("FAIL", {"total_rows": 0, "unique_sensors": 0, "unique_locations": 0})
 
 
+def test_forecast_builds_the_features_once(spark, capsys):
+    columns = ("'s' AS sensor_id", "'L' AS location", "'Noise' AS parameter", "1D AS value")
+    readings = spark.range(40).selectExpr(*columns, "string(date_add(DATE'2024-01-01', int(id))) AS reading_date", "if(id % 3 = 0, 'BAD', 'GOOD') AS status")
+    found = next_day_bad_forecast(feature_table(clean_readings(readings)))
+    found.explain("simple")
+    assert found.count() == 40 and "Window" not in capsys.readouterr().out
+
+
 def test_forecast_learns_that_failures_last(spark):
     """Sensors of this test stay good or bad for twelve days at a time."""
     day = lambda n: (dt.date(2024, 1, 1) + dt.timedelta(n)).isoformat()
