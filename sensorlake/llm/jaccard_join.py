@@ -247,25 +247,33 @@ def groups_of_sets(docs: DataFrame, hashes_of: Hashes, percent: int) -> DataFram
     """The same for any kind of set that `hashes_of` makes of a text; n_shingles is its size."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
 
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, hashes_of))
-
     def sketch(rows):
         for doc_id, text in rows:
             hashes = hashes_of(text)
             same = np.bitwise_xor.reduce(hashes), (hashes * (hashes >> np.uint64(7))).sum(dtype=np.uint64)
-            yield doc_id, len(hashes), np.array(same, np.uint64).tobytes(), bit_sketch(hashes), segment_keys(hashes, common.value, percent)
+            yield doc_id, len(hashes), np.array(same, np.uint64).tobytes(), bit_sketch(hashes)
 
-    sketches = settled(map_batches(docs, "doc_id long, n_shingles long, same binary, bits array<long>, keys array<long>", sketch, size=1024))
+    sketches = settled(map_batches(docs, "doc_id long, n_shingles long, same binary, bits array<long>", sketch))
     filled = sketches.where("n_shingles > 0")
-    sets = filled.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys"))
-    keyed = sets.select("node", F.explode("keys").alias("key"))
     first, second = (
         filled.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"), *(F.col("bits")[i].alias(f"{side}{i}") for i in range(WORDS)))
         for side in "ab"
     )
-    # Written before it is joined, so that Spark can split the join at keys that very many sets have.
-    groups = settled(keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1"))
-    members = settled(keyed.join(groups, "key"))
+    # Written before they are joined, so that Spark can split the join at a text that very many documents have.
+    sets = settled(filled.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("node")))
+    copies = settled(filled.join(sets, ["same", "n_shingles"]).where("doc_id > node").select("doc_id"))
+
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, hashes_of))
+
+    def keys(rows):
+        for doc_id, text in rows:
+            yield doc_id, segment_keys(hashes_of(text), common.value, percent)
+
+    # Keys take more room than texts.  They are shuffled once and never written; only those that several sets have go on.
+    keyed = map_batches(docs.join(copies, "doc_id", "left_anti"), "node long, keys array<long>", keys, size=1024)
+    group = Window.partitionBy("key")
+    shared = keyed.select("node", F.explode("keys").alias("key")).withColumns({"pivot": F.min("node").over(group), "nodes": F.count("*").over(group)})
+    members = settled(shared.where("nodes > 1"))
 
     stars = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     stars = settled(stars.join(first, "a").join(second, "b").where(bits_near(percent)).select("a", "b"))
@@ -286,7 +294,7 @@ def groups_of_sets(docs: DataFrame, hashes_of: Hashes, percent: int) -> DataFram
     more = settled(verified(settled(pairs), docs, hashes_of, percent))
     components = connected_components(components.toDF("a", "b").unionByName(more))
 
-    nodes = sets.select("same", "n_shingles", "node").join(components, "node", "left")
+    nodes = sets.join(components, "node", "left")
     # Written first, so that Spark can split the join at a text that very many documents have.
     placed = settled(nodes.select("same", "n_shingles", F.coalesce("component", "node").alias("component_id")))
     return (
