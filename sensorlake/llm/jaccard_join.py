@@ -21,7 +21,8 @@ size of the sets' symmetric difference, which the similarity limit bounds.
   their whole sets.  Only documents that are still in different components
   after that are compared with each other, and each document may leave out the
   few segments that it shares with the most components, as similar sets agree
-  in more than these.
+  in more than these.  Near copies outside the limit share hundreds of segments;
+  nearly all such pairs are met in one of these only.
 * Every set also has a bit sketch of fixed length: each shingle flips one bit.
   Sets differ in at least as many shingles as their sketches in bits, so pairs
   whose sketches are too far apart go before any text is read.
@@ -57,6 +58,8 @@ Hashes = Callable[[str | None], np.ndarray]
 COMMON, SHARE = 10, 1 / 400
 #: Shingles are counted in a table with two to this power places.
 PLACES = 22
+#: Parts that a document's keys are dealt to, to find one that it shares with another.
+PARTS = 8
 #: Documents that a task counts at least.  With few, nearly every shingle would reach its share of them.
 COUNTED = 4_096
 
@@ -233,6 +236,22 @@ def verified(pairs: DataFrame, docs: DataFrame, hashes_of: Hashes, percent: int)
     return pairs.join(texts[0], "a").join(texts[1], "b").where(similar(F.col("text_a"), F.col("text_b"), hashes_of, percent)).select("a", "b")
 
 
+def met_pairs(groups: DataFrame, first: DataFrame, second: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that share a key but not a component, if their sketches leave it possible that they are similar.
+
+    `groups` has key, node and component.  Each node's keys are dealt to a few parts, and it remembers the
+    least key of each.  Two nodes that remember a common key meet under the least such key alone, others under
+    every key that they share.  The more keys they share, the surer they meet once.
+    """
+    part = F.pmod(F.shiftright("key", 32), F.lit(PARTS))
+    least = groups.groupBy("node").agg(F.array(*(F.min(F.when(part == i, F.col("key"))) for i in range(PARTS))).alias("least"))
+    one = groups.toDF("key", "a", "component_a").join(first.join(least.toDF("a", "least_a"), "a"), "a")
+    other = groups.toDF("key", "b", "component_b").join(second.join(least.toDF("b", "least_b"), "b"), "b")
+    meeting = F.coalesce(F.array_min(F.array_intersect("least_a", "least_b")), "key")
+    pairs = one.join(other, "key").where("a < b AND component_a <> component_b").where(bits_near(percent))
+    return pairs.where(meeting == F.col("key")).select("a", "b")
+
+
 def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Each document's shingle count and component.
 
@@ -288,9 +307,7 @@ def groups_of_sets(docs: DataFrame, hashes_of: Hashes, percent: int) -> DataFram
     rank = F.row_number().over(Window.partitionBy("node", number).orderBy(F.desc("parts"), "key"))
     ranked = placed.join(mixed, "key").withColumn("rank", rank).where(F.col("rank") > spare).where("node <> pivot")
     open_groups = settled(ranked.select("key", "node", "component"))
-    one = open_groups.toDF("key", "a", "component").join(first, "a")
-    other = open_groups.toDF("key", "b", "component_b").join(second, "b")
-    pairs = one.join(other, "key").where("a < b AND component <> component_b").where(bits_near(percent)).select("a", "b").distinct()
+    pairs = met_pairs(open_groups, first, second, percent).distinct()
     more = settled(verified(settled(pairs), docs, hashes_of, percent))
     components = connected_components(components.toDF("a", "b").unionByName(more))
 

@@ -25,12 +25,14 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.rows import per_text, remembered_in_stage
+from sensorlake.llm.rows import map_batches, per_text, remembered_in_stage
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 LONG_WORD = 64
 REMEMBERED = 250_000
+#: Tokenized documents that a task hands on at once.
+TOGETHER = 256
 
 
 class PieceCodec:
@@ -212,14 +214,12 @@ def tokenize_documents(docs: DataFrame, model_path: str | None = None) -> DataFr
     """
     path = model_file(model_path)
 
-    def make():
+    def both(rows):
         pieces = codec(path)
-
-        def both(text):
+        for doc_id, text in rows:
             ids = None if text is None else pieces.encode(text)
-            return ids, len(ids or ()), None if ids is None else pieces.decode(ids)
-
-        return both
+            yield doc_id, ids, len(ids or ()), None if ids is None else pieces.decode(ids)
 
-    found = per_text("token_ids array<int>, n_tokens int, decoded string", make)(F.col("text"))
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    # Ids and decoded texts take more room than texts, so few are held at once.
+    found = "token_ids array<int>, n_tokens int, decoded string"
+    return map_batches(docs.select("doc_id", "text"), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {found}", both, size=TOGETHER)
