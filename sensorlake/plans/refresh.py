@@ -27,6 +27,11 @@ def bucket_of(sensor_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(sensor_id), F.lit(buckets)).cast("int")
 
 
+def bucketed_features(clean: DataFrame, buckets: int, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Features with their bucket.  They come dealt by sensor, so the wide rows aren't shuffled once more."""
+    return feature_table(clean, spec).withColumn(BUCKET, bucket_of(F.col("sensor_id"), buckets))
+
+
 def create_feature_store(readings: DataFrame, path: str, buckets: int, spec: FeatureSpec = DEFAULT_SPEC) -> None:
     """Start a store at `path` with raw readings; it keeps its number of buckets."""
     spark = readings.sparkSession
@@ -51,9 +56,8 @@ def refresh_features(new_readings: DataFrame, path: str, spec: FeatureSpec = DEF
     delivery = f"d{sum(r['n'] for r in found)}_{sum(int(r['content']) for r in found) % (1 << 64):016x}"
     clean.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{path}/readings/delivery={delivery}")
     stored = spark.read.parquet(f"{path}/readings").where(F.col(BUCKET).isin(affected)).drop("delivery", BUCKET)
-    rebuilt = feature_table(stored, spec).withColumn(BUCKET, bucket_of(F.col("sensor_id"), buckets))
     (
-        rebuilt.repartition(BUCKET, "sensor_id")
+        bucketed_features(stored, buckets, spec)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -115,6 +115,12 @@ def test_refreshes_in_a_row_equal_a_full_rebuild(spark, tmp_dir):
     assert refresh.refresh_features(first.limit(0), path) == []
 
 
+def test_rebuilt_features_are_not_shuffled_again(spark):
+    clean = clean_readings(read_table(spark, table_dir("sf0.001"), "readings"))
+    shuffles = lambda frame: frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(refresh.bucketed_features(clean, 8)) == shuffles(feature_table(clean)) > 0
+
+
 def test_forecast_beats_no_skill_on_held_out_days(spark):
     ft = feature_table(clean_readings(read_readings(spark, table_dir("sf0.01"))))
     out = forecast.next_day_bad_forecast(ft).where("split = 'test'").cache()
