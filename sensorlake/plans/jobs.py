@@ -20,6 +20,7 @@ from sensorlake.operators.synthetic import synthetic_readings
 from sensorlake.sources.csv import FIELDS, parse_records, read_readings_csv, read_records, write_readings_csv
 from sensorlake.sources.parquet import read_parquet, write_parquet
 from sensorlake.sources.serving_store import CatalogTable, JdbcOptions, publish, publish_features
+from sensorlake.sources.tables import spread
 from sensorlake.spec import DEFAULT_SPEC, FeatureSpec
 
 log = logging.getLogger("sensorlake.jobs")
@@ -39,10 +40,11 @@ def jdbc_options_from_conf(spark: SparkSession) -> JdbcOptions:
 
 
 def read_raw_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw readings from Parquet, or from headed CSV files validated record by
-    record (malformed ones dropped, the same rows whatever is read later)."""
+    """Raw readings from Parquet, spread over all cores when the files give
+    fewer splits, or from headed CSV files validated record by record
+    (malformed ones dropped, the same rows whatever is read later)."""
     if fmt == "parquet":
-        return read_parquet(spark, path)
+        return spread(read_parquet(spark, path))
     if fmt == "csv":
         return parse_records(read_records(spark, path))
     raise ValueError(f"unknown format {fmt!r}")

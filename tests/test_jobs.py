@@ -88,3 +88,11 @@ def test_month_predicates_cover_each_month_once():
         "ts_date >= DATE '2025-01-01' AND ts_date < DATE '2025-02-01'",
         "ts_date >= DATE '2025-02-01' AND ts_date < DATE '2025-03-01'",
     ]
+
+
+def test_parquet_readings_are_processed_on_all_cores(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "one-file")
+    spark.range(1000).coalesce(1).write.parquet(path)
+    readings = jobs.read_raw_readings(spark, path)
+    assert readings.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in readings.collect()) == list(range(1000))
