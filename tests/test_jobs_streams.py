@@ -10,6 +10,7 @@ from sensorlake.operators.cleaning import clean_readings
 from sensorlake.operators.features import feature_table
 from sensorlake.operators.synthetic import synthetic_readings
 from sensorlake.plans import forecast, refresh
+from sensorlake.sources import csv
 from sensorlake.sources.csv import parse_lines, quarantine_lines
 from sensorlake.sources.tables import read_readings, read_table
 from sensorlake.streaming import landing, rollup
@@ -68,6 +69,16 @@ def test_landing_ingest_exactly_once_across_runs(spark, tmp_dir):
     assert q == [("in/a.csv", 3, "bad_value")]
 
 
+def test_lines_are_judged_by_one_plan_for_all_batches(spark, tmp_dir, monkeypatch):
+    root, store, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "store", "ckpt"))
+    _write_files(root, {"a.csv": FILE_A, "b.csv": FILE_B, "c.csv": FILE_A})
+    plans = []
+    monkeypatch.setattr(csv, "classify_lines", lambda lines, judge=csv.classify_lines: plans.append(lines) or judge(lines))
+    got = landing.landing_ingest_job(spark, root, store, ckpt, max_files_per_trigger=1)
+    assert sorted((r.source_file, r.line_no) for r in got.collect()) == [("a.csv", 2), ("b.csv", 2), ("b.csv", 4), ("c.csv", 2)]
+    assert len(os.listdir(os.path.join(store, "readings"))) == 3 and len(plans) == 1
+
+
 def test_rollup_restart_equals_batch(spark, tmp_dir):
     d = table_dir("sf0.001")
     readings = read_table(spark, d, "readings")
