@@ -1,11 +1,11 @@
 """Continuously maintained per-sensor-day rollup.
 
-Readings arrive as a stream of files.  The daily reduction (smallest
-location, any-bad flag, per-metric maxima) is kept in the state store
-without a watermark, so a reading however late still updates its day.
-Each micro-batch's updated days are written under `batch=<id>` (replaced if
-the batch re-runs after a failure); the current rollup is, per day, the
-row of the latest batch that touched it.
+Readings arrive as a stream of files.  The daily reduction (any-bad flag,
+per-metric maxima) is kept in the state store for each location of a
+sensor's day, without a watermark, so a reading however late still updates
+its day.  Each micro-batch's updated rows are written under `batch=<id>`
+(replaced if the batch re-runs after a failure).  The current rollup merges
+all rows of a day: its smallest location and the greatest of the others.
 """
 
 from __future__ import annotations
@@ -36,11 +36,13 @@ READINGS_SCHEMA = T.StructType(
 
 
 def daily_rollup(clean: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """The daily reduction as one aggregation (works on streams: every
-    aggregate is mergeable and order-independent, so repeats and arrival
-    order change nothing)."""
-    agg = clean.groupBy("sensor_id", "ts_date").agg(
-        F.min("location").alias("location"),
+    """The daily reduction, one row for each location of a sensor's day, as
+    one aggregation (works on streams: every aggregate is mergeable and
+    order-independent, so repeats and arrival order change nothing).
+
+    The location is a key, as its minimum would make Spark sort all readings
+    instead of hashing them; `whole_days` takes it from the few reduced rows."""
+    agg = clean.groupBy("sensor_id", "ts_date", "location").agg(
         F.max("is_bad").cast("int").alias("any_bad"),
         *[F.max(F.when(is_metric(m), F.col("value"))).alias(c) for m, c in zip(spec.metrics, spec.metric_columns)],
     )
@@ -49,6 +51,16 @@ def daily_rollup(clean: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFram
     )
 
 
+def whole_days(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per sensor and day from the rows of its locations, any number of
+    times updated: updates only ever raise a value, so the greatest is the latest."""
+    return rows.groupBy("sensor_id", "ts_date").agg(
+        F.max("ts_month").alias("ts_month"),
+        F.min("location").alias("location"),
+        *[F.max(c).alias(c) for c in ("any_bad", *spec.metric_columns)],
+    )
+
+
 def write_batches(target: str):
     """Writes each micro-batch under its number, in place of what an earlier try left."""
 
@@ -88,12 +100,6 @@ def _snapshots(target: str) -> str:
     return target.rstrip("/") + "_snapshots"
 
 
-def _latest(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    cols = [c for c in rows.columns if c not in ("batch", "sensor_id", "ts_date")]
-    latest = rows.groupBy("sensor_id", "ts_date").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
-    return latest.select("sensor_id", "ts_date", *[F.col(f"r.{c}").alias(c) for c in cols])
-
-
 def _empty(spark: SparkSession, spec: FeatureSpec) -> DataFrame:
     schema = daily_rollup(clean_readings(spark.createDataFrame([], READINGS_SCHEMA)), spec).schema
     return spark.createDataFrame([], schema)
@@ -125,10 +131,10 @@ def _sources(spark: SparkSession, target: str, upto: int | None = None) -> DataF
 
 
 def read_rollup(spark: SparkSession, target: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Current rollup: for each (sensor, day) the row of the latest batch,
-    reading the latest snapshot and only the batches written after it."""
+    """Current rollup, one row per sensor and day, from the latest snapshot
+    and only the batches written after it."""
     rows = _sources(spark, target)
-    return _empty(spark, spec) if rows is None else _latest(rows, spec)
+    return _empty(spark, spec) if rows is None else whole_days(rows, spec)
 
 
 def compact_rollup(spark: SparkSession, target: str, spec: FeatureSpec = DEFAULT_SPEC) -> int | None:
@@ -144,7 +150,7 @@ def compact_rollup(spark: SparkSession, target: str, spec: FeatureSpec = DEFAULT
         raise
     if upto is None:
         return None
-    snapshot = _latest(_sources(spark, target, upto), spec)
+    snapshot = whole_days(_sources(spark, target, upto), spec)
     snapshot.write.mode("overwrite").parquet(f"{_snapshots(target)}/upto={upto}")
     return upto
 
