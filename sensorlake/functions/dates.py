@@ -19,4 +19,5 @@ def parse_day(c: Column) -> Column:
     cast once; after the shape check the cast only has to reject impossible
     days, which it does by returning NULL.
     """
-    return F.when(c.rlike(_DAY_SHAPE), F.translate(c, "./", "--").try_cast("date"))
+    dashes = F.replace(F.replace(c, F.lit("."), F.lit("-")), F.lit("/"), F.lit("-"))
+    return F.when(c.rlike(_DAY_SHAPE), dashes.try_cast("date"))
